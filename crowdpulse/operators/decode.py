@@ -27,18 +27,22 @@ def distinct_records(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(RECORD_KEY)
 
 
-def decode_records(records: DataFrame, unit: str = "ms") -> DataFrame:
-    """Decode envelopes into reaction columns (no deduplication)."""
+def decode_records(records: DataFrame, unit: str = "ms", carry=()) -> DataFrame:
+    """Decode envelopes into reaction columns (no deduplication).
+
+    ``carry`` names envelope columns (such as ``key`` or ``value``) to keep.
+    """
     payload = parse_reaction_json(decode_value(F.col("value")))
     return (records
-            .select("topic", "partition", "offset",
+            .select("topic", "partition", "offset", *carry,
                     epoch_ms(F.col("timestamp")).alias("arrival_ms"),
                     payload.alias("p"))
             .select("topic", "partition", "offset", "arrival_ms",
                     F.col("p.user_id").alias("user_id"),
                     F.col("p.timestamp").alias("timestamp"),
                     F.col("p.emoji").alias("emoji"),
-                    event_time_from_epoch(F.col("p.timestamp"), unit).alias("event_ms")))
+                    event_time_from_epoch(F.col("p.timestamp"), unit).alias("event_ms"),
+                    *carry))
 
 
 def topic_reactions(topic: DataFrame, unit: str = "ms", columns=None) -> DataFrame:

@@ -20,9 +20,9 @@ def reactions(spark: SparkSession, folder: str, columns=None) -> DataFrame:
 # (trailing text ignored, single quotes tolerated), the last occurrence of each
 # exactly named field, integers only for user_id and timestamp, a string's text
 # or a number's text for emoji, and no emoji when the value is not UTF-8.
-TOPIC_REACTIONS_SQL = r"""
+DECODED_TOPIC_CTE = r"""
 topic_records AS (
-    SELECT topic, "partition", "offset", "timestamp", value
+    SELECT topic, "partition", "offset", "timestamp", key, value
     FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS copy_no
           FROM reaction_topic)
     WHERE copy_no = 1
@@ -85,7 +85,7 @@ def with_topic_reactions(sql: str) -> str:
     decoded-topic CTEs."""
     body = sql.strip()
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
-    return "WITH " + TOPIC_REACTIONS_SQL.strip() + joiner + body
+    return "WITH " + DECODED_TOPIC_CTE.strip() + joiner + body
 
 
 def sql_floor(expr: str, length: int) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,8 +31,10 @@ def _norm(v):
         return bytes(v)
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.value // 1000
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return int(v.timestamp() * 1_000_000)
     return v
 
 
@@ -68,8 +71,8 @@ def compare(spark_df, con, sql: str, rel_tol: float = 1e-9):
                     return False
             return True
         rest_w = list(only_w)
-        unmatched = []
-        for a in only_g:
+        unmatched = [] if len(only_g) < 2000 else list(only_g)
+        for a in (only_g if len(only_g) < 2000 else []):
             for i, b in enumerate(rest_w):
                 if close(a, b):
                     rest_w.pop(i)
