@@ -30,6 +30,14 @@ FROM topic_reactions WHERE event_ms IS NOT NULL GROUP BY ALL)"""
 WINDOWED_EMOJI_COUNTS_SQL = with_topic_reactions(COUNTS_CTE + "\nSELECT * FROM counts")
 
 
+# The flagship stream's final table: counts with their published key and value.
+WINDOWED_COUNT_STREAM_SQL = with_topic_reactions(COUNTS_CTE + """
+SELECT window_start_ms, window_end_ms, emoji, "count", emoji AS key,
+       CASE WHEN emoji IS NULL THEN '{"count":' || "count" || '}'
+            ELSE json_object('emoji', emoji, 'count', "count")::VARCHAR END AS value
+FROM counts""")
+
+
 def sliding_emoji_counts(spark: SparkSession, folder: str, length_ms: int = 10000,
                          slide_ms: int = 2000) -> DataFrame:
     """Reactions per emoji in 10-second windows advancing every 2 seconds."""
@@ -236,7 +244,8 @@ def approx_heavy_reactors(spark: SparkSession, folder: str) -> DataFrame:
     from crowdpulse.operators.decode import with_user
     found = sketches.frequent_items(with_user(reactions(spark, folder)), "user_id", 0.001,
                                     capacity=20000)
-    return found.select(F.col("item").cast("long").alias("user_id"), "est_count")
+    return found.select(F.col("item").cast("long").alias("user_id"),
+                        F.col("est_count").alias("est_reactions"))
 
 
 def segmented_counts(spark: SparkSession, folder: str, length_ms: int = 2000) -> DataFrame:
