@@ -31,15 +31,23 @@ def parse_reaction_json(text: Column) -> Column:
     an integer that fits in 64 bits.  ``emoji`` is a string's decoded text or a
     number's text, and null for other tokens and for text that is not valid
     UTF-8 (the emoji of such a record cannot be trusted).
+
+    The payload is parsed once with a string emoji.  Only when that text could
+    come from an object, array or boolean token is the token type looked up,
+    by a second parse that keeps the emoji as a variant; the branch is
+    conditional, so ordinary payloads never pay for it.
     """
-    # Passing the (default) parse mode explicitly keeps the three fields in one
+    # Passing the (default) parse mode explicitly keeps the fields in one
     # parse: without options the optimizer splits the struct into one
     # single-field parse per field, reading each payload three times.
     parsed = F.from_json(text, PAYLOAD_DDL, {"mode": "PERMISSIVE"})
     raw = parsed.getField("emoji")
-    emoji = F.when(
-        F.is_valid_utf8(text) & F.schema_of_variant(raw).rlike(_TEXT_TOKEN),
-        raw.cast("string"))
+    maybe_other = raw.startswith("{") | raw.startswith("[") | raw.isin("true", "false")
+    typed = F.from_json(text, "emoji VARIANT", {"mode": "PERMISSIVE"}).getField("emoji")
+    emoji = (F.when(~F.is_valid_utf8(text), F.lit(None).cast("string"))
+             .when(maybe_other, F.when(F.schema_of_variant(typed).rlike(_TEXT_TOKEN),
+                                       typed.cast("string")))
+             .otherwise(raw))
     return F.struct(
         parsed.getField("user_id").alias("user_id"),
         parsed.getField("timestamp").alias("timestamp"),

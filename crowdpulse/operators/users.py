@@ -2,40 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.time import floor_to
 from crowdpulse.operators.decode import timed, with_user
-from crowdpulse.operators.sequence import last_non_null, previous_values
 
 
 def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
     """Per user, runs of reactions whose consecutive gaps are at most ``gap_ms``.
 
-    Reactions are first collapsed to distinct (user, time) points.  A point
-    starts a burst when the previous point of the user is more than the gap
-    earlier; each point then takes the latest burst start at or before it.
-    Both scans are split into gap-sized time buckets (see ``sequence``), so a
-    heavy account is processed by many tasks.
+    Each user's timeline is cut into buckets as wide as the gap, and the
+    reactions are shuffled once by (user, bucket), so a heavy account is
+    spread over many tasks.  Within a bucket a window finds the reactions that
+    start a burst (more than the gap after the previous one) and, for each
+    reaction, the latest such start.  Whether a bucket's first reaction starts
+    a burst, and which start carries into a bucket without one, depends only
+    on earlier buckets; that is read from a summary of one row per
+    (user, bucket).  Equal times share a burst.
     """
-    ev = timed(with_user(reactions)).select("user_id", "event_ms", "emoji")
-    points = ev.groupBy("user_id", "event_ms").agg(F.count(F.lit(1)).alias("n"))
-    bucket = floor_to(F.col("event_ms"), gap_ms)
-    points = previous_values(points, ["user_id"], ["event_ms"], bucket, ["event_ms"])
-    points = points.withColumn("_start", F.when(
-        F.col("prev_event_ms").isNull()
-        | (F.col("event_ms") - F.col("prev_event_ms") > F.lit(int(gap_ms))), F.col("event_ms")))
-    points = last_non_null(points, ["user_id"], ["event_ms"], bucket, "_start", "start_ms")
-    bursts = points.groupBy("user_id", "start_ms").agg(
-        F.sum("n").cast("long").alias("reactions"),
-        (F.max("event_ms") + F.lit(int(gap_ms))).alias("end_ms"))
-    assigned = ev.join(points.select("user_id", "event_ms", "start_ms"), ["user_id", "event_ms"])
-    emoji = (assigned.where(F.col("emoji").isNotNull())
-             .groupBy("user_id", "start_ms").agg(F.count_distinct("emoji").alias("distinct_emoji")))
-    return (bursts.join(emoji, ["user_id", "start_ms"], "left")
-            .select("user_id", "start_ms", "end_ms", "reactions",
-                    F.coalesce("distinct_emoji", F.lit(0)).cast("long").alias("distinct_emoji")))
+    gap = F.lit(int(gap_ms))
+    ev = (timed(with_user(reactions)).select("user_id", "event_ms", "emoji")
+          .withColumn("b", floor_to(F.col("event_ms"), gap_ms)))
+    in_bucket = Window.partitionBy("user_id", "b").orderBy("event_ms")
+    rows = (ev.withColumn("prev", F.lag("event_ms").over(in_bucket))
+            .withColumn("inner_start", F.when(F.col("prev").isNotNull()
+                                              & (F.col("event_ms") - F.col("prev") > gap),
+                                              F.col("event_ms")))
+            .withColumn("latest_inner", F.max("inner_start").over(
+                in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))))
+    per_user = Window.partitionBy("user_id").orderBy("b")
+    summary = (rows.groupBy("user_id", "b")
+               .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"),
+                    F.max("inner_start").alias("last_inner"))
+               .withColumn("prev_last", F.lag("last_ms").over(per_user))
+               .withColumn("first_starts", F.col("prev_last").isNull()
+                           | (F.col("first_ms") - F.col("prev_last") > gap))
+               .withColumn("bucket_start", F.coalesce(
+                   F.col("last_inner"), F.when(F.col("first_starts"), F.col("first_ms"))))
+               .withColumn("carried", F.last("bucket_start", ignorenulls=True).over(
+                   per_user.rowsBetween(Window.unboundedPreceding, -1)))
+               .select("user_id", "b", "first_ms", "first_starts", "carried"))
+    assigned = rows.join(summary, ["user_id", "b"]).select(
+        "user_id", "event_ms", "emoji",
+        F.coalesce(F.col("latest_inner"), F.when(F.col("first_starts"), F.col("first_ms")),
+                   F.col("carried")).alias("start_ms"))
+    return (assigned.groupBy("user_id", "start_ms")
+            .agg((F.max("event_ms") + gap).alias("end_ms"),
+                 F.count(F.lit(1)).alias("reactions"),
+                 F.count_distinct("emoji").alias("distinct_emoji"))
+            .select("user_id", "start_ms", "end_ms", "reactions", "distinct_emoji"))
 
 
 def emoji_cooccurrence(reactions: DataFrame, length_ms: int = 10000) -> DataFrame:

@@ -16,9 +16,8 @@ ENVELOPE_SCHEMA = T.StructType([
 # Columns that identify one topic record; landed copies share them.
 RECORD_KEY = ["topic", "partition", "offset"]
 
-# Payload of a reaction.  The emoji is read as a variant so that its JSON token
-# type is known: only strings and numbers name an emoji.
-PAYLOAD_DDL = "user_id BIGINT, timestamp BIGINT, emoji VARIANT"
+# Payload of a reaction, as the live count reads it.
+PAYLOAD_DDL = "user_id BIGINT, timestamp BIGINT, emoji STRING"
 
 # Raw HTTP bodies landed by the gateway in front of the intake service.
 POSTS_SCHEMA = T.StructType([

@@ -95,6 +95,9 @@ def test_plan_parses_payload_once_and_prunes_scan(spark, data_root, capsys):
     assert "SortAggregate" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "key:binary" not in plan  # the record key bytes are never read
-    # one JSON parser per record: every from_json in the plan is the same expression
+    # the payload is parsed by one three-field expression (never split per
+    # field); the only other parse is the emoji-type lookup for rare payloads
     parses = {p.split(", cast(value")[0] for p in plan.split("from_json(")[1:]}
-    assert len(parses) == 1
+    full = [p for p in parses if "user_id" in p]
+    assert len(full) == 1 and "timestamp" in full[0] and "emoji" in full[0]
+    assert all("user_id" in p or p.startswith("StructField(emoji,VariantType") for p in parses)
