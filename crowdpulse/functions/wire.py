@@ -22,25 +22,25 @@ def decode_value(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_reaction_json(text: Column) -> Column:
-    """Lenient parse of a payload into ``struct<user_id, timestamp, emoji>``.
-
-    The first JSON object of the text is read and later text ignored; single
-    quotes and NaN are tolerated; names match exactly and a repeated name keeps
-    its last value.  ``user_id`` and ``timestamp`` are null unless the token is
-    an integer that fits in 64 bits.  ``emoji`` is a string's decoded text or a
-    number's text, and null for other tokens and for text that is not valid
-    UTF-8 (the emoji of such a record cannot be trusted).
-
-    The payload is parsed once with a string emoji.  Only when that text could
-    come from an object, array or boolean token is the token type looked up,
-    by a second parse that keeps the emoji as a variant; the branch is
-    conditional, so ordinary payloads never pay for it.
-    """
+def parse_payload(text: Column) -> Column:
+    """One lenient parse of a payload: ``struct<user_id, timestamp, emoji>``
+    with the emoji as text.  See ``reaction_fields`` for the final fields."""
     # Passing the (default) parse mode explicitly keeps the fields in one
     # parse: without options the optimizer splits the struct into one
     # single-field parse per field, reading each payload three times.
-    parsed = F.from_json(text, PAYLOAD_DDL, {"mode": "PERMISSIVE"})
+    return F.from_json(text, PAYLOAD_DDL, {"mode": "PERMISSIVE"})
+
+
+def reaction_fields(parsed: Column, text: Column) -> Column:
+    """Final ``struct<user_id, timestamp, emoji>`` of a parsed payload.
+
+    ``emoji`` is a string's decoded text or a number's text, and null for
+    other tokens and for text that is not valid UTF-8 (the emoji of such a
+    record cannot be trusted).  Only when the text could come from an object,
+    array or boolean token is the token type looked up, by a second parse
+    that keeps the emoji as a variant; the branch is conditional, so ordinary
+    payloads never pay for it.
+    """
     raw = parsed.getField("emoji")
     maybe_other = raw.startswith("{") | raw.startswith("[") | raw.isin("true", "false")
     typed = F.from_json(text, "emoji VARIANT", {"mode": "PERMISSIVE"}).getField("emoji")
@@ -54,6 +54,17 @@ def parse_reaction_json(text: Column) -> Column:
         emoji.alias("emoji"))
 
 
+def parse_reaction_json(text: Column) -> Column:
+    """Lenient parse of a payload into ``struct<user_id, timestamp, emoji>``.
+
+    The first JSON object of the text is read and later text ignored; single
+    quotes and NaN are tolerated; names match exactly and a repeated name keeps
+    its last value.  ``user_id`` and ``timestamp`` are null unless the token is
+    an integer that fits in 64 bits; ``emoji`` follows ``reaction_fields``.
+    """
+    return reaction_fields(parse_payload(text), text)
+
+
 def event_time_from_epoch(client_time: Column, unit: str = "ms") -> Column:
     """Event time in epoch milliseconds from the client's clock.
 

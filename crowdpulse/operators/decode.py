@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.time import epoch_ms
-from crowdpulse.functions.wire import decode_value, event_time_from_epoch, parse_reaction_json
+from crowdpulse.functions.wire import (decode_value, event_time_from_epoch, parse_payload,
+                                      reaction_fields)
 from crowdpulse.schemas import RECORD_KEY
 
 REACTION_COLUMNS = ["topic", "partition", "offset", "arrival_ms", "user_id",
@@ -32,16 +33,19 @@ def decode_records(records: DataFrame, unit: str = "ms", carry=()) -> DataFrame:
 
     ``carry`` names envelope columns (such as ``key`` or ``value``) to keep.
     """
-    payload = parse_reaction_json(decode_value(F.col("value")))
+    text = decode_value(F.col("value"))
+    # The payload is parsed once into a column, and the fields come out of a
+    # one-row generator over it: a filter on them (say event_ms IS NOT NULL)
+    # then stays above the parse instead of being pushed below it as a second
+    # copy of the JSON parse.
     return (records
-            .select("topic", "partition", "offset", *carry,
+            .select("topic", "partition", "offset", "value", *carry,
                     epoch_ms(F.col("timestamp")).alias("arrival_ms"),
-                    payload.alias("p"))
-            .select("topic", "partition", "offset", "arrival_ms",
-                    F.col("p.user_id").alias("user_id"),
-                    F.col("p.timestamp").alias("timestamp"),
-                    F.col("p.emoji").alias("emoji"),
-                    event_time_from_epoch(F.col("p.timestamp"), unit).alias("event_ms"),
+                    parse_payload(text).alias("_parsed"))
+            .select("topic", "partition", "offset", "arrival_ms", *carry,
+                    F.inline(F.array(reaction_fields(F.col("_parsed"), text))))
+            .select("topic", "partition", "offset", "arrival_ms", "user_id", "timestamp",
+                    "emoji", event_time_from_epoch(F.col("timestamp"), unit).alias("event_ms"),
                     *carry))
 
 

@@ -17,7 +17,7 @@ from crowdpulse.sources.tables import read_table
 
 def windowed_emoji_counts(spark: SparkSession, folder: str, length_ms: int = 2000) -> DataFrame:
     """Reactions per emoji in 2-second event-time tumbling windows (batch)."""
-    return C.windowed_emoji_counts(reactions(spark, folder), length_ms)
+    return C.windowed_emoji_counts(reactions(spark, folder, ["event_ms", "emoji"]), length_ms)
 
 
 # CTE ``counts``: the windowed emoji counts, for queries built on them.
@@ -41,7 +41,8 @@ FROM counts""")
 def sliding_emoji_counts(spark: SparkSession, folder: str, length_ms: int = 10000,
                          slide_ms: int = 2000) -> DataFrame:
     """Reactions per emoji in 10-second windows advancing every 2 seconds."""
-    return C.sliding_emoji_counts(reactions(spark, folder), length_ms, slide_ms)
+    return C.sliding_emoji_counts(reactions(spark, folder, ["event_ms", "emoji"]), length_ms,
+                                  slide_ms)
 
 
 SLIDING_EMOJI_COUNTS_SQL = with_topic_reactions(f"""
@@ -53,7 +54,7 @@ GROUP BY ALL""")
 
 def emoji_family_counts(spark: SparkSession, folder: str, length_ms: int = 2000) -> DataFrame:
     """Windowed counts with skin-tone and presentation variants folded."""
-    return C.emoji_family_counts(reactions(spark, folder), length_ms)
+    return C.emoji_family_counts(reactions(spark, folder, ["event_ms", "emoji"]), length_ms)
 
 
 EMOJI_FAMILY_COUNTS_SQL = with_topic_reactions(f"""
@@ -65,7 +66,7 @@ FROM topic_reactions WHERE event_ms IS NOT NULL GROUP BY ALL""")
 
 def emoji_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-show totals per emoji."""
-    return C.emoji_totals(reactions(spark, folder))
+    return C.emoji_totals(reactions(spark, folder, ["event_ms", "emoji", "user_id"]))
 
 
 EMOJI_TOTALS_SQL = with_topic_reactions("""
@@ -77,7 +78,7 @@ FROM topic_reactions GROUP BY emoji""")
 
 def distinct_reactors(spark: SparkSession, folder: str) -> DataFrame:
     """Reactions and exact distinct users per event-time minute."""
-    return C.distinct_reactors(reactions(spark, folder))
+    return C.distinct_reactors(reactions(spark, folder, ["event_ms", "user_id"]))
 
 
 DISTINCT_REACTORS_SQL = with_topic_reactions(f"""
@@ -88,7 +89,7 @@ FROM topic_reactions WHERE event_ms IS NOT NULL GROUP BY 1""")
 
 def heavy_reactors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k users with most reactions over the whole topic."""
-    return C.heavy_reactors(reactions(spark, folder), k)
+    return C.heavy_reactors(reactions(spark, folder, ["user_id"]), k)
 
 
 HEAVY_REACTORS_SQL = with_topic_reactions("""
@@ -101,7 +102,7 @@ QUALIFY rank <= 20""")
 
 def rate_limit_violations(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """Users exceeding ``limit`` reactions in one 2-second window."""
-    return C.rate_limit_violations(reactions(spark, folder), limit)
+    return C.rate_limit_violations(reactions(spark, folder, ["event_ms", "user_id"]), limit)
 
 
 RATE_LIMIT_VIOLATIONS_SQL = with_topic_reactions(f"""
@@ -113,7 +114,7 @@ GROUP BY ALL HAVING count(*) > 10""")
 
 def reaction_bursts(spark: SparkSession, folder: str, gap_ms: int = 30000) -> DataFrame:
     """Each user's bursts of reactions separated by quiet gaps."""
-    return users.reaction_bursts(reactions(spark, folder), gap_ms)
+    return users.reaction_bursts(reactions(spark, folder, ["event_ms", "user_id", "emoji"]), gap_ms)
 
 
 REACTION_BURSTS_SQL = with_topic_reactions("""
@@ -135,7 +136,8 @@ FROM ided GROUP BY user_id, burst""")
 
 def emoji_cooccurrence(spark: SparkSession, folder: str, length_ms: int = 10000) -> DataFrame:
     """Units (user x 10-second window) in which two different emoji were sent."""
-    return users.emoji_cooccurrence(reactions(spark, folder), length_ms)
+    return users.emoji_cooccurrence(reactions(spark, folder, ["event_ms", "user_id", "emoji"]),
+                                    length_ms)
 
 
 EMOJI_COOCCURRENCE_SQL = with_topic_reactions(f"""
@@ -195,7 +197,8 @@ TOP_EMOJI_PER_WINDOW_SQL = with_topic_reactions(
 
 def arrival_filtered_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed counts ignoring reactions whose client clock is implausible."""
-    return C.windowed_emoji_counts(plausible_clock(reactions(spark, folder)))
+    return C.windowed_emoji_counts(plausible_clock(
+        reactions(spark, folder, ["arrival_ms", "event_ms", "emoji"])))
 
 
 ARRIVAL_FILTERED_COUNTS_SQL = with_topic_reactions(COUNTS_CTE.replace(
@@ -206,7 +209,7 @@ ARRIVAL_FILTERED_COUNTS_SQL = with_topic_reactions(COUNTS_CTE.replace(
 
 def reaction_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Windows where an emoji surges far above its recent level."""
-    return trends.spike_alerts(reactions(spark, folder))
+    return trends.spike_alerts(reactions(spark, folder, ["event_ms", "emoji"]))
 
 
 REACTION_SPIKE_ALERTS_SQL = with_topic_reactions(f"""
@@ -225,24 +228,25 @@ SELECT * FROM b WHERE "count" >= 20 AND "count" > baseline_mean + 3 * baseline_s
 
 def volume_forecast(spark: SparkSession, folder: str, horizon: int = 5) -> DataFrame:
     """Per emoji, linear-trend forecasts of the next minutes of reactions."""
-    return trends.volume_forecast(reactions(spark, folder), horizon=horizon)
+    return trends.volume_forecast(reactions(spark, folder, ["event_ms", "emoji"]), horizon=horizon)
 
 
 def approx_distinct_reactors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct reacting users per minute from fixed-size HyperLogLog sketches."""
-    return sketches.approx_distinct_per_window(reactions(spark, folder))
+    return sketches.approx_distinct_per_window(reactions(spark, folder, ["event_ms", "user_id"]))
 
 
 def approx_top_emoji(spark: SparkSession, folder: str) -> DataFrame:
     """Emoji with at least 1% of all reactions, from bounded summaries."""
-    found = sketches.frequent_items(reactions(spark, folder), "emoji", 0.01, capacity=2000)
+    found = sketches.frequent_items(reactions(spark, folder, ["emoji"]), "emoji", 0.01,
+                                   capacity=2000)
     return found.select(F.col("item").alias("emoji"), "est_count")
 
 
 def approx_heavy_reactors(spark: SparkSession, folder: str) -> DataFrame:
     """Users with at least 0.1% of all user reactions, from bounded summaries."""
     from crowdpulse.operators.decode import with_user
-    found = sketches.frequent_items(with_user(reactions(spark, folder)), "user_id", 0.001,
+    found = sketches.frequent_items(with_user(reactions(spark, folder, ["user_id"])), "user_id", 0.001,
                                     capacity=20000)
     return found.select(F.col("item").cast("long").alias("user_id"),
                         F.col("est_count").alias("est_reactions"))
@@ -251,7 +255,7 @@ def approx_heavy_reactors(spark: SparkSession, folder: str) -> DataFrame:
 def segmented_counts(spark: SparkSession, folder: str, length_ms: int = 2000) -> DataFrame:
     """Reactions per window, viewer country and emoji."""
     from crowdpulse.operators.segments import segment_counts, viewer_country
-    return segment_counts(reactions(spark, folder),
+    return segment_counts(reactions(spark, folder, ["event_ms", "user_id", "emoji"]),
                           viewer_country(read_table(spark, folder, "viewers")),
                           "country", length_ms)
 
@@ -268,7 +272,7 @@ def proximity_counts(spark: SparkSession, folder: str, length_ms: int = 10000,
                      prefix: int = 3) -> DataFrame:
     """Reactions per window, location area (geo-cell prefix) and emoji."""
     from crowdpulse.operators.segments import segment_counts, viewer_area
-    return segment_counts(reactions(spark, folder),
+    return segment_counts(reactions(spark, folder, ["event_ms", "user_id", "emoji"]),
                           viewer_area(read_table(spark, folder, "viewers"), prefix),
                           "area", length_ms)
 
