@@ -169,6 +169,16 @@ def windowed_count_records(spark: SparkSession, folder: str) -> DataFrame:
                                                   F.col("emoji"), F.col("count")).alias("value"))
 
 
+WINDOWED_COUNT_RECORDS_SQL = with_topic_reactions(COUNTS_CTE + """
+SELECT window_start_ms, emoji, emoji AS key,
+       CASE WHEN emoji IS NULL
+            THEN json_object('window_start_ms', window_start_ms, 'window_end_ms', window_end_ms,
+                             'count', "count")::VARCHAR
+            ELSE json_object('window_start_ms', window_start_ms, 'window_end_ms', window_end_ms,
+                             'emoji', emoji, 'count', "count")::VARCHAR END AS value
+FROM counts""")
+
+
 def reaction_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """Each emoji's share of its 2-second window and its rank there."""
     return intensity(windowed_emoji_counts(spark, folder))

@@ -55,6 +55,15 @@ SELECT {sql_floor('event_ms', 2000)} AS window_start_ms, {sql_floor('event_ms',
 FROM labelled WHERE event_ms IS NOT NULL GROUP BY ALL""")
 
 
+# The mood stream's final table: window counts with their published value.
+CROWD_MOOD_STREAM_SQL = with_topic_reactions(MOODS_CTE + f"""
+SELECT window_start_ms, window_end_ms, mood, "count",
+       json_object('mood', mood, 'count', "count")::VARCHAR AS value
+FROM (SELECT {sql_floor('event_ms', 2000)} AS window_start_ms,
+             {sql_floor('event_ms', 2000)} + 2000 AS window_end_ms, mood, count(*) AS "count"
+      FROM labelled WHERE event_ms IS NOT NULL GROUP BY ALL)""")
+
+
 def dominant_mood_per_window(spark: SparkSession, folder: str, length_ms: int = 10000) -> DataFrame:
     """The crowd's leading mapped mood in each 10-second window."""
     return M.dominant_mood(crowd_mood(spark, folder, length_ms))
