@@ -40,3 +40,48 @@ def document_signatures(spark: SparkSession, folder: str) -> DataFrame:
 def write_signed(signed: DataFrame, table_path: str) -> None:
     """Store signed messages; rerunning rewrites the same rows (overwrite)."""
     signed.write.mode("overwrite").parquet(table_path)
+
+
+# Reference SQL (DuckDB) for HMAC-SHA256 under the key table, used by the
+# tests: the key block XORed with 0x36 and 0x5c byte by byte, then two sha256.
+KEY_PADS_CTE = r"""
+key_blocks AS (
+    SELECT key_id, created_at, retired_at,
+           rpad(hex(CASE WHEN octet_length(secret) > 64 THEN unhex(sha256(secret)) ELSE secret END),
+                128, '0') AS h
+    FROM signing_keys),
+key_pads AS (
+    SELECT key_id, created_at, retired_at,
+           unhex(list_aggr([lpad(printf('%02x', xor(('0x' || substr(h, 2 * i + 1, 2))::INTEGER, 54)), 2, '0')
+                            FOR i IN range(64)], 'string_agg', '')) AS ipad,
+           unhex(list_aggr([lpad(printf('%02x', xor(('0x' || substr(h, 2 * i + 1, 2))::INTEGER, 92)), 2, '0')
+                            FOR i IN range(64)], 'string_agg', '')) AS opad
+    FROM key_blocks),
+current_key AS (
+    SELECT * FROM key_pads
+    WHERE key_id = (SELECT arg_max(key_id, (created_at, key_id)) FROM signing_keys
+                    WHERE retired_at IS NULL))"""
+
+_HMAC = "sha256(k.opad || unhex(sha256(k.ipad || encode({msg}))))"
+
+SIGNED_MESSAGES_SQL = "WITH " + KEY_PADS_CTE.strip() + f"""
+SELECT r.request_id, r.user_id, r.message, r.requested_at, k.key_id,
+       CASE WHEN r.message IS NOT NULL THEN {_HMAC.format(msg='r.message')} END AS signature
+FROM sign_requests r, current_key k"""
+
+DOCUMENT_SIGNATURES_SQL = "WITH " + KEY_PADS_CTE.strip() + f"""
+SELECT d.doc_id AS message_id,
+       CASE WHEN d.text IS NOT NULL THEN {_HMAC.format(msg='d.text')} END AS signature
+FROM documents d, current_key k"""
+
+KEY_ROTATION_SIGNATURES_SQL = "WITH " + KEY_PADS_CTE.strip() + f""",
+in_force AS (
+    SELECT r.request_id, r.message,
+           (SELECT arg_max(p.key_id, (p.created_at, p.key_id)) FROM key_pads p
+             WHERE p.created_at <= r.requested_at
+               AND (p.retired_at IS NULL OR r.requested_at < p.retired_at)) AS key_id
+    FROM sign_requests r)
+SELECT f.request_id, f.key_id,
+       CASE WHEN f.message IS NOT NULL AND f.key_id IS NOT NULL
+            THEN {_HMAC.format(msg='f.message')} END AS signature
+FROM in_force f LEFT JOIN key_pads k ON f.key_id = k.key_id"""
