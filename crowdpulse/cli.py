@@ -56,8 +56,15 @@ def main(argv=None) -> None:
     p.add_argument("--checkpoint", help="run as a stream with this checkpoint")
     p.add_argument("--batch-id", type=int, default=0)
 
-    p = sub.add_parser("count-log", help="replay a counts folder as text log lines")
-    p.add_argument("--counts", required=True)
+    p = sub.add_parser("count-log", help="replay published counts as text log lines")
+    p.add_argument("--counts", help="counts folder written by count-stream")
+    p.add_argument("--kafka-bootstrap", help="read a Kafka counts topic instead")
+    p.add_argument("--topic", default="audience.reaction-counts")
+    p.add_argument("--output", required=True)
+
+    p = sub.add_parser("sign", help="sign requested messages with the key in use")
+    p.add_argument("--requests", required=True, help="path of the sign request table (Parquet)")
+    p.add_argument("--keys", required=True, help="path of the signing key table (Parquet)")
     p.add_argument("--output", required=True)
 
     p = sub.add_parser("feed-delivery", help="fan count updates out to live connections")
@@ -116,8 +123,18 @@ def run(spark, args) -> None:
                 .parquet(args.input)
             run_intake(posts, args.output, args.quarantine, args.batch_id)
     elif args.job == "count-log":
-        from crowdpulse.plans.changelog import replay_count_log
-        replay_count_log(spark, args.counts, args.output)
+        from crowdpulse.plans.changelog import replay_count_log, replay_counts_topic
+        if args.kafka_bootstrap:
+            replay_counts_topic(spark, args.kafka_bootstrap, args.topic, args.output)
+        else:
+            replay_count_log(spark, args.counts, args.output)
+    elif args.job == "sign":
+        from crowdpulse.operators.signing import current_key, sign_with_key
+        from crowdpulse.plans.signing import write_signed
+        requests = spark.read.schema(SIGN_REQUEST_SCHEMA).parquet(args.requests)
+        signed = sign_with_key(requests, current_key(spark.read.parquet(args.keys)))
+        write_signed(signed.select("request_id", "user_id", "message", "requested_at", "key_id",
+                                   "signature"), args.output)
     elif args.job == "feed-delivery":
         from crowdpulse.operators.delivery import subscriber_intervals
         intervals = subscriber_intervals(

@@ -17,12 +17,6 @@ def floor_to(ms: Column, length_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(int(length_ms)))
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division rounding toward minus infinity."""
-    exact = value - F.pmod(value, F.lit(int(divisor)))
-    return (exact / F.lit(int(divisor))).cast("long")
-
-
 def epoch_ms(ts: Column) -> Column:
     """Epoch milliseconds of a TIMESTAMP (an instant), rounded down."""
     micros = F.unix_micros(ts)

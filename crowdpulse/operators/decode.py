@@ -19,15 +19,6 @@ REACTION_COLUMNS = ["topic", "partition", "offset", "arrival_ms", "user_id",
                     "timestamp", "emoji", "event_ms"]
 
 
-def distinct_records(topic: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): drops copies made by the landing.
-
-    Planned as a hash aggregate on the record key with a map-side partial
-    step, so a record copied many times collapses before the shuffle.
-    """
-    return topic.dropDuplicates(RECORD_KEY)
-
-
 def decode_records(records: DataFrame, unit: str = "ms", carry=()) -> DataFrame:
     """Decode envelopes into reaction columns (no deduplication).
 

@@ -89,3 +89,14 @@ def cli_args(*argv):
         cli.run, cli.build_session = real_run, real_build
     assert isinstance(captured["args"], argparse.Namespace)
     return captured["args"]
+
+
+def test_cli_sign_rewrites_the_same_rows(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    args = ["sign", "--requests", os.path.join(folder, "sign_requests.parquet"),
+            "--keys", os.path.join(folder, "signing_keys.parquet"), "--output", f"{scratch}/signed"]
+    cli.run(spark, cli_args(*args))
+    cli.run(spark, cli_args(*args))  # a rerun rewrites, never adds
+    signed = spark.read.parquet(f"{scratch}/signed")
+    requests = read_table(spark, folder, "sign_requests")
+    assert signed.count() == requests.count() == signed.select("request_id").distinct().count()
