@@ -42,6 +42,18 @@ def main(argv=None) -> None:
     p.add_argument("--no-dedup", action="store_true", help="source has no landed copies")
     p.add_argument("--dedup-delay", help="bound dedup state by broker time, e.g. '1 hour'")
 
+    for job, text in (("mood-stream", "live per-window mood counts"),
+                      ("audience-stream", "live reactions and distinct-user estimate per minute")):
+        p = sub.add_parser(job, help=text)
+        _add_source(p)
+        p.add_argument("--output", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--once", action="store_true")
+        p.add_argument("--no-dedup", action="store_true")
+        p.add_argument("--dedup-delay")
+        if job == "mood-stream":
+            p.add_argument("--moods", required=True, help="path of the mood taxonomy (Parquet)")
+
     p = sub.add_parser("backfill", help="run-to-completion count into a counts table")
     _add_source(p)
     p.add_argument("--table", required=True)
@@ -109,6 +121,17 @@ def run(spark, args) -> None:
             _topic_source(spark, args), args.output, args.checkpoint, args.trigger_ms,
             available_now=args.once, dedup=not args.no_dedup, dedup_delay=args.dedup_delay)
         q.awaitTermination()
+    elif args.job == "mood-stream":
+        from crowdpulse.operators.moods import mood_dimension
+        moods = mood_dimension(spark.read.parquet(args.moods))
+        jobs.start_crowd_mood_stream(_topic_source(spark, args), moods, args.output,
+                                     args.checkpoint, available_now=args.once,
+                                     dedup=not args.no_dedup, dedup_delay=args.dedup_delay
+                                     ).awaitTermination()
+    elif args.job == "audience-stream":
+        jobs.start_audience_size_stream(_topic_source(spark, args), args.output, args.checkpoint,
+                                        available_now=args.once, dedup=not args.no_dedup,
+                                        dedup_delay=args.dedup_delay).awaitTermination()
     elif args.job == "backfill":
         jobs.start_backfill_stream(spark, _topic_source(spark, args), args.table,
                                    args.checkpoint).awaitTermination()

@@ -100,3 +100,16 @@ def test_cli_sign_rewrites_the_same_rows(spark, data_root, scratch):
     signed = spark.read.parquet(f"{scratch}/signed")
     requests = read_table(spark, folder, "sign_requests")
     assert signed.count() == requests.count() == signed.select("request_id").distinct().count()
+
+
+def test_cli_mood_stream(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    cli.run(spark, cli_args("mood-stream", "--input", folder, "--glob", "reaction_topic.parquet",
+                            "--moods", os.path.join(folder, "mood_sets.parquet"),
+                            "--output", f"{scratch}/moods", "--checkpoint", f"{scratch}/ckpt",
+                            "--once"))
+    from crowdpulse.plans.moods import crowd_mood
+    from crowdpulse.streaming.jobs import latest_per_group
+    final = latest_per_group(spark.read.parquet(f"{scratch}/moods"), ["window_start_ms", "mood"])
+    cols = ["window_start_ms", "window_end_ms", "mood", "count"]
+    assert _rows(final, cols) == _rows(crowd_mood(spark, folder), cols)
