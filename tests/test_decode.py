@@ -101,3 +101,17 @@ def test_plan_parses_payload_once_and_prunes_scan(spark, data_root, capsys):
     for field in ("user_id,LongType", "timestamp,LongType"):
         assert f"from_json(StructField({field},true), cast" not in plan
         assert f"from_json(StructField({field},true), (mode" not in plan
+
+
+def test_window_count_shuffles_once_without_copies(spark, data_root, capsys):
+    import os
+    from crowdpulse.operators.decode import decode_records
+    from crowdpulse.sources.tables import read_table
+    topic = read_table(spark, os.path.join(data_root, "sf0.001"), "reaction_topic")
+    capsys.readouterr()
+    windowed_emoji_counts(decode_records(topic)).explain()
+    single = capsys.readouterr().out
+    windowed_emoji_counts(topic_reactions(topic, columns=["emoji", "event_ms"])).explain()
+    deduped = capsys.readouterr().out
+    assert single.count("Exchange hashpartitioning") == 1  # partial + final aggregate
+    assert deduped.count("Exchange hashpartitioning") == 2  # record copies removed first
