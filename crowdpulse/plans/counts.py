@@ -293,3 +293,29 @@ SELECT {sql_floor('r.event_ms', 10000)} AS window_start_ms, coalesce(v.area, 'un
        r.emoji, count(*) AS "count"
 FROM topic_reactions r LEFT JOIN v ON r.user_id = v.user_id
 WHERE r.event_ms IS NOT NULL GROUP BY ALL""")
+
+
+def trending_emoji(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute, the five emoji whose share rose most against the ten
+    minutes before, for a trending strip."""
+    return trends.trending_emoji(reactions(spark, folder, ["event_ms", "emoji"]))
+
+
+TRENDING_EMOJI_SQL = with_topic_reactions(f"""
+c AS (SELECT {sql_floor('event_ms', 60000)} AS m, emoji, count(*) AS "count"
+      FROM topic_reactions WHERE event_ms IS NOT NULL AND emoji IS NOT NULL GROUP BY ALL),
+t AS (SELECT {sql_floor('event_ms', 60000)} AS m, count(*) AS total
+      FROM topic_reactions WHERE event_ms IS NOT NULL GROUP BY 1),
+tp AS (SELECT m, total, coalesce(sum(total) OVER (ORDER BY m RANGE BETWEEN 600000 PRECEDING
+                                                  AND 60000 PRECEDING), 0) AS prior_total FROM t),
+cp AS (SELECT m, emoji, "count", coalesce(sum("count") OVER (PARTITION BY emoji ORDER BY m
+                 RANGE BETWEEN 600000 PRECEDING AND 60000 PRECEDING), 0) AS prior_count FROM c),
+s AS (SELECT cp.m, cp.emoji, cp."count", cp."count" / tp.total AS share,
+             CASE WHEN tp.prior_total > 0 THEN cp.prior_count / tp.prior_total ELSE 0.0 END
+               AS baseline_share
+      FROM cp JOIN tp USING (m) WHERE cp."count" >= 5),
+r AS (SELECT *, share - baseline_share AS lift,
+             CAST(row_number() OVER (PARTITION BY m ORDER BY share - baseline_share DESC, emoji)
+                  AS INTEGER) AS rank FROM s)
+SELECT m AS minute_start_ms, rank, emoji, "count", share, baseline_share, lift FROM r
+WHERE rank <= 5""")
