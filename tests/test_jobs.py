@@ -113,3 +113,18 @@ def test_cli_mood_stream(spark, data_root, scratch):
     final = latest_per_group(spark.read.parquet(f"{scratch}/moods"), ["window_start_ms", "mood"])
     cols = ["window_start_ms", "window_end_ms", "mood", "count"]
     assert _rows(final, cols) == _rows(crowd_mood(spark, folder), cols)
+
+
+def test_archive_merges_partial_and_overlapping_batches(spark, data_root, scratch):
+    topic = read_table(spark, os.path.join(data_root, "sf0.001"), "reaction_topic")
+    first, second = topic.where(F.col("offset") % 2 == 0), topic.where(F.col("offset") % 2 == 1)
+    archive_topic(first, f"{scratch}/t", f"{scratch}/q")
+    archive_topic(topic, f"{scratch}/t", f"{scratch}/q")   # overlaps the first batch
+    archive_topic(second, f"{scratch}/t", f"{scratch}/q")  # a batch already written
+    full = f"{scratch}/full"
+    archive_topic(topic, f"{full}/t", f"{full}/q")
+    cols = ["topic", "partition", "offset", "arrival_ms", "user_id", "timestamp", "emoji",
+            "event_ms", "arrival_hour_ms"]
+    assert _rows(read_archive(spark, f"{scratch}/t"), cols) == \
+        _rows(read_archive(spark, f"{full}/t"), cols)
+    assert spark.read.parquet(f"{scratch}/q").count() == spark.read.parquet(f"{full}/q").count()
