@@ -142,3 +142,27 @@ def rollup_counts(labelled: DataFrame, length_ms: int = 3600000) -> DataFrame:
             .select(F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
                     .cast("int").alias("level"),
                     "hour_start_ms", "mood", "count"))
+
+
+def highlight_moods(alerts: DataFrame, labelled: DataFrame, after_ms: int = 60000,
+                    length_ms: int = 10000) -> DataFrame:
+    """The crowd's mood mix in the ``after_ms`` starting at each spike alert.
+
+    Mood counts are first reduced to one row per ``length_ms`` window and
+    mood; each alert then takes the windows in [start, start + after_ms),
+    which it finds by an equi-join on the window starts it covers (a handful
+    per alert), never by comparing alerts with every window.
+    """
+    per_window = (labelled.where(F.col("event_ms").isNotNull())
+                  .groupBy(floor_to(F.col("event_ms"), length_ms).alias("w"), "mood")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    steps = -(-int(after_ms) // int(length_ms))
+    covered = alerts.select(
+        F.col("window_start_ms"), F.col("emoji"),
+        F.explode(F.sequence(F.col("window_start_ms"),
+                             F.col("window_start_ms") + F.lit((steps - 1) * int(length_ms)),
+                             F.lit(int(length_ms)).cast("long"))).alias("w"))
+    mix = (covered.join(per_window, "w")
+           .groupBy("window_start_ms", "emoji", "mood").agg(F.sum("n").cast("long").alias("count")))
+    return mix.withColumn("share", F.col("count") / F.sum("count").over(
+        Window.partitionBy("window_start_ms", "emoji")))

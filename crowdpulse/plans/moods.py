@@ -205,3 +205,28 @@ def user_mood_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFram
     """Users clustered (k-means) by the mix of moods they express."""
     names = [r[0] for r in read_table(spark, folder, "mood_sets").select("mood").collect()]
     return cluster_users(labelled(spark, folder, ["user_id"]), sorted(names) + [M.UNMAPPED], k)
+
+
+def highlight_moods(spark: SparkSession, folder: str) -> DataFrame:
+    """For each reaction spike, what the crowd felt in the minute that followed."""
+    from crowdpulse.operators.trends import spike_alerts
+    alerts = spike_alerts(reactions(spark, folder, ["event_ms", "emoji"]))
+    return M.highlight_moods(alerts.select("window_start_ms", "emoji"),
+                             labelled(spark, folder, ["event_ms"])).select(
+        "window_start_ms", "emoji", "mood", "count", "share")
+
+
+HIGHLIGHT_MOODS_SQL = with_topic_reactions(MOODS_CTE + f""",
+c AS (SELECT {sql_floor('event_ms', 10000)} AS window_start_ms, emoji, count(*) AS "count"
+      FROM topic_reactions WHERE event_ms IS NOT NULL AND emoji IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, coalesce(sum("count") OVER w, 0)::DOUBLE AS s1,
+             coalesce(sum("count" * "count") OVER w, 0)::DOUBLE AS s2
+      FROM c WINDOW w AS (PARTITION BY emoji ORDER BY window_start_ms
+                          RANGE BETWEEN 300000 PRECEDING AND 10000 PRECEDING)),
+alerts AS (SELECT window_start_ms, emoji FROM s
+           WHERE "count" >= 20 AND "count" > s1 / 30 + 3 * sqrt(greatest(s2 / 30 - (s1 / 30) * (s1 / 30), 0))),
+mix AS (SELECT a.window_start_ms, a.emoji, l.mood, count(*) AS "count"
+        FROM alerts a JOIN labelled l
+          ON l.event_ms >= a.window_start_ms AND l.event_ms < a.window_start_ms + 60000
+        GROUP BY ALL)
+SELECT *, "count" / sum("count") OVER (PARTITION BY window_start_ms, emoji) AS share FROM mix""")
