@@ -69,3 +69,25 @@ def emoji_cooccurrence(reactions: DataFrame, length_ms: int = 10000) -> DataFram
     b = units.select("user_id", "w", F.col("emoji").alias("emoji_b"))
     pairs = a.join(b, ["user_id", "w"]).where(F.col("emoji_a") < F.col("emoji_b"))
     return pairs.groupBy("emoji_a", "emoji_b").agg(F.count(F.lit(1)).alias("together"))
+
+
+def user_engagement(reactions: DataFrame, gap_ms: int = 30000, minute_ms: int = 60000
+                    ) -> DataFrame:
+    """Per user: reactions, bursts, active minutes and reactions per active
+    minute, first and last event time, to tell steady viewers from bursty ones.
+
+    Bursts come from ``reaction_bursts`` (split by user and time bucket);
+    active minutes are distinct (user, minute) pairs, counted after a
+    map-side partial aggregate.
+    """
+    timed_users = timed(with_user(reactions))
+    bursts = reaction_bursts(reactions, gap_ms).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("bursts"))
+    per_user = timed_users.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reactions"),
+        F.count_distinct(floor_to(F.col("event_ms"), minute_ms)).alias("active_minutes"),
+        F.min("event_ms").alias("first_event_ms"), F.max("event_ms").alias("last_event_ms"))
+    return per_user.join(bursts, "user_id").select(
+        "user_id", "reactions", "bursts", "active_minutes",
+        (F.col("reactions") / F.col("active_minutes")).alias("reactions_per_active_minute"),
+        "first_event_ms", "last_event_ms")

@@ -319,3 +319,24 @@ r AS (SELECT *, share - baseline_share AS lift,
                   AS INTEGER) AS rank FROM s)
 SELECT m AS minute_start_ms, rank, emoji, "count", share, baseline_share, lift FROM r
 WHERE rank <= 5""")
+
+
+def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: reactions, bursts and active minutes over the show."""
+    return users.user_engagement(reactions(spark, folder, ["event_ms", "user_id", "emoji"]))
+
+
+USER_ENGAGEMENT_SQL = with_topic_reactions("""
+pts AS (
+  SELECT user_id, event_ms,
+         CASE WHEN lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms) IS NULL
+                OR event_ms - lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms) > 30000
+              THEN 1 ELSE 0 END AS starts
+  FROM topic_reactions
+  WHERE event_ms IS NOT NULL AND user_id IS NOT NULL AND user_id <> 0)
+SELECT user_id, count(*) AS reactions, sum(starts)::BIGINT AS bursts,
+       count(DISTINCT event_ms - ((event_ms % 60000) + 60000) % 60000) AS active_minutes,
+       count(*) / count(DISTINCT event_ms - ((event_ms % 60000) + 60000) % 60000)
+         AS reactions_per_active_minute,
+       min(event_ms) AS first_event_ms, max(event_ms) AS last_event_ms
+FROM pts GROUP BY user_id""")
