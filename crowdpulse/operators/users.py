@@ -91,3 +91,27 @@ def user_engagement(reactions: DataFrame, gap_ms: int = 30000, minute_ms: int =
         "user_id", "reactions", "bursts", "active_minutes",
         (F.col("reactions") / F.col("active_minutes")).alias("reactions_per_active_minute"),
         "first_event_ms", "last_event_ms")
+
+
+def emoji_retention(reactions: DataFrame, span_ms: int = 600000) -> DataFrame:
+    """Per emoji: users who first sent it in some span, and how many of them
+    sent it again in the next span.
+
+    Reactions are reduced to distinct (emoji, user, span) rows first; each
+    user's first span per emoji is an aggregate, and the "again" test is a
+    semi-join on (emoji, user, next span), so no user's history is gathered in
+    one place.
+    """
+    spans = (timed(with_user(reactions)).where(F.col("emoji").isNotNull())
+             .select("emoji", "user_id", floor_to(F.col("event_ms"), span_ms).alias("span"))
+             .distinct())
+    first = spans.groupBy("emoji", "user_id").agg(F.min("span").alias("first_span"))
+    again = first.join(spans.select("emoji", "user_id",
+                                    (F.col("span") - F.lit(int(span_ms))).alias("first_span")),
+                       ["emoji", "user_id", "first_span"], "left_semi")
+    totals = first.groupBy("emoji").agg(F.count(F.lit(1)).alias("first_users"))
+    kept = again.groupBy("emoji").agg(F.count(F.lit(1)).alias("retained"))
+    return (totals.join(kept, "emoji", "left")
+            .select("emoji", "first_users",
+                    F.coalesce("retained", F.lit(0)).cast("long").alias("retained"),
+                    (F.coalesce("retained", F.lit(0)) / F.col("first_users")).alias("retention")))

@@ -340,3 +340,24 @@ SELECT user_id, count(*) AS reactions, sum(starts)::BIGINT AS bursts,
          AS reactions_per_active_minute,
        min(event_ms) AS first_event_ms, max(event_ms) AS last_event_ms
 FROM pts GROUP BY user_id""")
+
+
+def emoji_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per emoji, the share of its first-time senders in a 10-minute span who
+    send it again in the next span."""
+    return users.emoji_retention(reactions(spark, folder, ["event_ms", "user_id", "emoji"]))
+
+
+EMOJI_RETENTION_SQL = with_topic_reactions(f"""
+spans AS (SELECT DISTINCT emoji, user_id, {sql_floor('event_ms', 600000)} AS span
+          FROM topic_reactions
+          WHERE event_ms IS NOT NULL AND emoji IS NOT NULL AND user_id IS NOT NULL AND user_id <> 0),
+first AS (SELECT emoji, user_id, min(span) AS first_span FROM spans GROUP BY ALL)
+SELECT f.emoji, count(*) AS first_users,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM spans s WHERE s.emoji = f.emoji
+                                        AND s.user_id = f.user_id
+                                        AND s.span = f.first_span + 600000)) AS retained,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM spans s WHERE s.emoji = f.emoji
+                                        AND s.user_id = f.user_id
+                                        AND s.span = f.first_span + 600000)) / count(*) AS retention
+FROM first f GROUP BY f.emoji""")
