@@ -45,14 +45,16 @@ def crowd_mood(labelled: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
                     "mood", "count"))
 
 
-def dominant_mood(mood_counts: DataFrame) -> DataFrame:
-    """Leading mapped mood per window (ties to the first name) and its share."""
+def dominant_mood(mood_counts: DataFrame, keys: tuple[str, ...] = ("window_start_ms",)
+                  ) -> DataFrame:
+    """Leading mapped mood per group (a window by default; ties to the first
+    name) and its share of the group's mapped reactions."""
     mapped = mood_counts.where(F.col("mood") != UNMAPPED)
-    return (mapped.groupBy("window_start_ms")
+    return (mapped.groupBy(*keys)
             .agg(F.min_by(F.struct("mood", "count"),
                           F.struct((-F.col("count")).alias("neg"), F.col("mood"))).alias("top"),
                  F.sum("count").alias("mapped"))
-            .select("window_start_ms", F.col("top.mood").alias("mood"),
+            .select(*keys, F.col("top.mood").alias("mood"),
                     F.col("top.count").alias("count"), F.col("mapped").cast("long").alias("mapped"),
                     (F.col("top.count") / F.col("mapped")).alias("share")))
 

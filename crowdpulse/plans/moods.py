@@ -230,3 +230,24 @@ mix AS (SELECT a.window_start_ms, a.emoji, l.mood, count(*) AS "count"
           ON l.event_ms >= a.window_start_ms AND l.event_ms < a.window_start_ms + 60000
         GROUP BY ALL)
 SELECT *, "count" / sum("count") OVER (PARTITION BY window_start_ms, emoji) AS share FROM mix""")
+
+
+def country_mood_trend(spark: SparkSession, folder: str, span_ms: int = 600000) -> DataFrame:
+    """Per viewer country and 10-minute span, the leading mapped mood and its
+    share, to follow how each audience's mood moves through the show."""
+    lab = (labelled(spark, folder, ["user_id", "event_ms"]).where(F.col("event_ms").isNotNull())
+           .join(_countries(spark, folder), "user_id", "left")
+           .withColumn("country", F.coalesce(F.col("country"), F.lit(UNKNOWN))))
+    counts = lab.groupBy(floor_to(F.col("event_ms"), span_ms).alias("span_start_ms"),
+                         "country", "mood").agg(F.count(F.lit(1)).alias("count"))
+    return M.dominant_mood(counts, ("span_start_ms", "country"))
+
+
+COUNTRY_MOOD_TREND_SQL = with_topic_reactions(MOODS_CTE + f""",
+c AS (SELECT {sql_floor('l.event_ms', 600000)} AS span_start_ms,
+             coalesce(upper(trim(v.country)), 'unknown') AS country, l.mood, count(*) AS "count"
+      FROM labelled l LEFT JOIN viewers v ON l.user_id = v.user_id
+      WHERE l.event_ms IS NOT NULL AND l.mood <> 'Unmapped' GROUP BY ALL)
+SELECT span_start_ms, country, arg_min(mood, (-"count", mood)) AS mood, max("count") AS "count",
+       sum("count")::BIGINT AS mapped, max("count") / sum("count") AS share
+FROM c GROUP BY span_start_ms, country""")
