@@ -361,3 +361,26 @@ SELECT f.emoji, count(*) AS first_users,
                                         AND s.user_id = f.user_id
                                         AND s.span = f.first_span + 600000)) / count(*) AS retention
 FROM first f GROUP BY f.emoji""")
+
+
+def reaction_geo_spread(spark: SparkSession, folder: str, minute_ms: int = 60000,
+                        prefix: int = 3) -> DataFrame:
+    """Per minute and emoji: reactions, those from viewers with a known location,
+    and the distinct location areas they came from, to tell local moments
+    from show-wide ones."""
+    from crowdpulse.functions.time import floor_to
+    from crowdpulse.operators.segments import viewer_area
+    timed = reactions(spark, folder, ["event_ms", "user_id", "emoji"]).where(
+        F.col("event_ms").isNotNull() & F.col("emoji").isNotNull())
+    located = timed.join(viewer_area(read_table(spark, folder, "viewers"), prefix), "user_id", "left")
+    return (located.groupBy(floor_to(F.col("event_ms"), minute_ms).alias("minute_start_ms"), "emoji")
+            .agg(F.count(F.lit(1)).alias("reactions"),
+                 F.count("area").alias("located"),
+                 F.count_distinct("area").alias("areas")))
+
+
+REACTION_GEO_SPREAD_SQL = with_topic_reactions(f"""
+SELECT {sql_floor('r.event_ms', 60000)} AS minute_start_ms, r.emoji, count(*) AS reactions,
+       count(substr(v.geo_cell, 1, 3)) AS located, count(DISTINCT substr(v.geo_cell, 1, 3)) AS areas
+FROM topic_reactions r LEFT JOIN viewers v ON r.user_id = v.user_id
+WHERE r.event_ms IS NOT NULL AND r.emoji IS NOT NULL GROUP BY ALL""")
