@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,3 +59,14 @@ def shuffled_totals(rows: DataFrame, group: str, ties: list[str], value: Column,
             .withColumn("before", F.col("_carried")
                         + F.coalesce(F.sum("_value").over(inside), F.lit(0)))
             .drop("_value", "_place", "_slice", "_carried"))
+
+
+def by_size(texts: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:
+    """Slices of whole texts with about ``most`` bytes each."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+        yield texts.slice(start, end - start)
+        start = end
