@@ -42,46 +42,52 @@ class ChunkTokenizer:
     # One token that never occurs in the parts encoded between two of them.
     MARK = "0"
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.mark = self._encode(self.MARK)[0]
         self.most = most
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as unsigned 32-bit numbers
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _parts(self, chunk: str) -> list[str]:
+        if chunk.isalpha() or "'" in chunk:
+            return [chunk]
+        return self.PART.findall(unicodedata.normalize("NFC", chunk))
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts, a few hundred to a call."""
         plain = [p for p in parts if self.MARK not in p]
         for p in parts:
             if self.MARK in p:
-                self.known[p] = self._encode(p)
+                self.known[p] = self._encode(p).tobytes()
         for at in range(0, len(plain), 200):
             some = plain[at:at + 200]
-            ids = np.array(self._encode(f" {self.MARK} ".join(some)), np.int64)
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
-            ids, start = ids.tolist(), 0
+            ids = self._encode(f" {self.MARK} ".join(some))
+            ends = (4 * np.append(np.flatnonzero(ids == self.mark), len(ids))).tolist()
+            held, start = ids.tobytes(), 0
             for part, end in zip(some, ends, strict=True):
-                self.known[part] = ids[start:end]
-                start = end + 1
+                self.known[part] = held[start:end]
+                start = end + 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids end."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         chunks = words.flatten().dictionary_encode()
-        parts = [[c] if "'" in c else self.PART.findall(unicodedata.normalize("NFC", c))
-                 for c in chunks.dictionary.to_pylist()]
+        names = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.most:
             self.known.clear()
-        self._learn(list({p for chunk in parts for p in chunk if p not in self.known}))
         known = self.known
-        per_chunk = [[i for p in chunk for i in known[p]] for chunk in parts]
-        sizes = np.fromiter(map(len, per_chunk), np.int64, len(per_chunk))
-        flat = np.fromiter((i for ids in per_chunk for i in ids), np.uint32, int(sizes.sum()))
+        self._learn(list({p for c in names if c not in known for p in self._parts(c)
+                          if p not in known}))
+        per_chunk = [known[c] if c in known else b"".join([known[p] for p in self._parts(c)])
+                     for c in names]
+        sizes = np.fromiter(map(len, per_chunk), np.int64, len(per_chunk)) // 4
+        flat = np.frombuffer(b"".join(per_chunk), np.uint32)
         index = chunks.indices.to_numpy(zero_copy_only=False)
         counts = sizes[index]
         ends = np.cumsum(counts)
@@ -115,7 +121,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
         tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
             at = 0
-            for texts in by_size(batch.column("text")):
+            for texts in by_size(batch.column("text"), 12 << 20):
                 ids, ends = tokenizer.encode(texts)
                 found, begin = [], 0
                 for row, end in enumerate(ends.tolist(), at):
