@@ -34,11 +34,11 @@ class ChatTemplate:
         "assistant": ("user",)})
     final: tuple[str, ...] = ("assistant",)
 
-    def _marks(self) -> str:
-        """Matches what follows the first character of any control string."""
+    def _marks(self) -> tuple[str, str]:
+        """What control strings start with, and what follows in them."""
         marks = {self.opening, self.body, self.closing, *self.reserved}
-        return "|".join(f"(?<={re.escape(m[0])}\\\\{{0,999}}){re.escape(m[1:])}"
-                        for m in sorted(marks, key=lambda m: (-len(m), m)))
+        return ("[" + "".join(sorted({re.escape(m[0]) for m in marks})) + "]",
+                "|".join(re.escape(m[1:]) for m in sorted(marks)))
 
     def escape(self, text: Column) -> Column:
         """Put a backslash after the first character of every control string.
@@ -46,10 +46,12 @@ class ChatTemplate:
         Strings that already have backslashes there get one more, so that
         ``unescape`` gives back every text exactly.
         """
-        return F.regexp_replace(text, f"(?={self._marks()})", r"\\")
+        first, rest = self._marks()
+        return F.regexp_replace(text, rf"({first})(\\*)(?={rest})", r"$1\\$2")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"\\(?={self._marks()})", "")
+        first, rest = self._marks()
+        return F.regexp_replace(text, rf"({first})\\(\\*)(?={rest})", "$1$2")
 
 
 DEFAULT_TEMPLATE = ChatTemplate()
