@@ -117,12 +117,11 @@ def near_links(prints: DataFrame, distance: int = 2, segments: int = 8,
     close = pairs.where(within).select(F.expr("x.print").alias("a"), F.expr("y.print").alias("b"))
 
     many = shared.where(F.col("members") > pairs_up_to)
-    around = many.select("place", "part", "print", F.explode(_neighbours(F.col("print"),
-                                                                         distance // 2)).alias("at"))
-    # One of the key's members stands for all that share the neighbour.
+    around = many.select("print").distinct().select(
+        "print", F.explode(_neighbours(F.col("print"), distance // 2)).alias("at"))
     least = around.groupBy("at").agg(F.min("print").alias("low"), F.max("print").alias("high"))
     hubs = least.where("low < high").select("at", "low")
-    stars = around.select("at", "print").distinct().join(hubs, "at").where("print > low")
+    stars = around.join(hubs, "at").where("print > low")
     return close.union(stars.select("print", "low")).distinct()
 
 
@@ -130,9 +129,8 @@ def _neighbours(value: Column, distance: int) -> Column:
     """All values within ``distance`` bits of a value."""
     near = F.array(value)
     for _ in range(distance):
-        flips = F.array(F.lit(0).cast("long"), *[F.lit(1).cast("long") if b == 0 else
-                                                 F.shiftleft(F.lit(1).cast("long"), b)
-                                                 for b in range(BITS)])
+        one = F.lit(1).cast("long")
+        flips = F.array(one - one, *[F.shiftleft(one, bit) for bit in range(BITS)])
         near = F.array_distinct(F.flatten(F.transform(
             near, lambda v: F.transform(flips, lambda flip: v.bitwiseXOR(flip)))))
     return near
