@@ -63,10 +63,11 @@ class ExampleIndex:
     def score(self, query: np.ndarray, most: int) -> tuple[float, list[int]]:
         """Distance-weighted vote of the nearest examples, and their ids.
 
-        The prior votes as one example of half similarity, so that few or
-        distant neighbours give no extreme score.
+        Votes weigh by squared similarity.  The prior has half a vote, so that
+        few or distant neighbours give no extreme score.
         """
         near, places = self.nearest(query, most)
+        near = near ** 2
         votes = (near * self.toxic[places]).sum() + 0.5 * self.prior
         return float(votes / (near.sum() + 0.5)), self.ids[places].tolist()
 
@@ -75,31 +76,34 @@ def _term_counts(text: str, terms: dict[str, int]) -> dict[int, int]:
     return Counter(terms[w] for w in LETTERS.findall(text.lower()) if w in terms)
 
 
-def learn_examples(examples: DataFrame, most_examples: int = 20_000, most_terms: int = 256,
-                   least_gain: float = 0.25, block: int = 64) -> ExampleIndex:
+def learn_examples(examples: DataFrame, most_examples: int = 8000, most_terms: int = 1000,
+                   certainty: float = 8.0, block: int = 64) -> ExampleIndex:
     """Index labelled examples ``id, text, toxic``.
 
-    Document frequencies cover every labelled row.  Terms are ranked by how
-    much more often toxic examples use them than others do, and kept down to
-    ``least_gain`` of the best one's lead, ``most_terms`` at most.  The index
+    The vocabulary has the terms that toxic examples use more often than chance
+    allows: by at least ``certainty`` standard deviations, and ``most_terms`` at
+    most.  Equal texts count once, so copies don't pass for evidence.  The index
     holds at most ``most_examples`` rows that use such a term, those with the
     lowest hashes of their ids.
     """
-    labelled = examples.dropna(subset=["toxic"]).select(
-        "id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    labelled = stored(
+        examples.dropna(subset=["toxic"])
+        .select("id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
+        .withColumn("text_key", F.xxhash64("text")).dropDuplicates(["text_key"]), "distinct-examples")
     totals = labelled.agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic")).first()
     rows, toxic = totals["rows"], totals["toxic"] or 0
+    share = toxic / rows if rows else 0.0
     empty = ExampleIndex({}, np.empty(0), np.empty(0), np.empty(0), np.empty((0, block, 0)),
-                         np.empty((0, 0)), toxic / rows if rows else 0.0)
+                         np.empty((0, 0)), share)
     if not 0 < toxic < rows:
         return empty
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     used = (labelled.select("toxic", F.explode(words).alias("term")).where("term <> ''")
             .groupBy("term").agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic"))
-            .withColumn("gain", F.col("toxic") / toxic
-                        - (F.col("rows") - F.col("toxic")) / (rows - toxic)))
-    best = used.where("gain > 0").orderBy(F.desc("gain"), "term").limit(most_terms).toPandas()
-    best = best[best["gain"] >= least_gain * best["gain"].max()]
+            .withColumn("lead", (F.col("toxic") - F.col("rows") * share)
+                        / F.sqrt(F.col("rows") * share * (1 - share))))
+    best = (used.where(F.col("lead") >= certainty).orderBy(F.desc("lead"), "term")
+            .limit(most_terms).toPandas())
     terms = {term: place for place, term in enumerate(best["term"])}
     if not terms:
         return empty
@@ -113,7 +117,7 @@ def learn_examples(examples: DataFrame, most_examples: int = 20_000, most_terms:
                                             lambda w: w.isin(*terms)).alias("words"))).toPandas()
     index = ExampleIndex(terms, idf, held["id"].to_numpy(), held["toxic"].to_numpy(float),
                          np.empty(0), np.empty(0), float(silent))
-    vectors = np.zeros((-(-len(held) // block) * block, len(terms)))
+    vectors = np.zeros((-(-len(held) // block) * block, len(terms)), np.float32)
     for place, found in enumerate(held["words"]):
         vectors[place] = index.vector(Counter(terms[w] for w in found))
     index.vectors = vectors.reshape(-1, block, len(terms))
@@ -157,13 +161,17 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = 15,
                          (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence")
 
 
-def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document, learned from two thirds of the labels."""
+def document_toxicity(spark: SparkSession, folder: str, most_labels: int = 40_000) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels.
+
+    The classifier is fitted on ``most_labels`` labelled rows at most, those
+    with the lowest hashes of their ids.
+    """
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = fold(F.col("doc_id"), 3) == 1
-    examples = stored(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id")
-                      .select(F.col("doc_id").alias("id"), "text", "toxic"), "labelled-examples")
-    index = learn_examples(examples)
-    return score_toxicity(docs, index).select("doc_id", held_out.alias("held_out"), "score",
-                                              "predicted", "evidence")
+    labels = (read_table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull())
+              .select(F.col("doc_id").alias("id"), "toxic").orderBy(F.xxhash64("id"), "id")
+              .limit(most_labels))
+    examples = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(labels), "id")
+    return (score_toxicity(docs, learn_examples(examples))
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence"))
