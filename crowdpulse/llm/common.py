@@ -62,11 +62,15 @@ def shuffled_totals(rows: DataFrame, group: str, ties: list[str], value: Column,
 
 
 def by_size(texts: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:
-    """Slices of whole texts with about ``most`` bytes each."""
+    """Slices of whole texts with about ``most`` bytes each.
+
+    Memory that the last slice needed goes back before the next one.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
         yield texts.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
         start = end

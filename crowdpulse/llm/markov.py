@@ -72,7 +72,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word, ending, count`` over all texts; the end of a text is a null word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in by_size(batch.column("text"), 32 << 20):
+            for texts in by_size(batch.column("text")):
                 words, _ = _words(texts)
                 found = words.value_counts()
                 names = found.field("values")
@@ -218,7 +218,7 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 8, frequent: int = 1
         def gather(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pd.DataFrame]:
             total = None
             for batch in batches:
-                for texts in by_size(batch.column("text"), 4 << 20):
+                for texts in by_size(batch.column("text"), 2 << 20):
                     found = section_counts(shared.value, texts)
                     total = found if total is None else [a + b for a, b in
                                                          zip(total, found, strict=True)]
@@ -271,7 +271,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
         model, logs, known, shares = shared.value
         for batch in batches:
             at = 0
-            for texts in by_size(batch.column("text"), 4 << 20):
+            for texts in by_size(batch.column("text"), 2 << 20):
                 words, sizes = _words(texts)
                 symbols, rare = _symbols(words, model.words)
                 text_of = np.repeat(np.arange(len(texts)), sizes)
