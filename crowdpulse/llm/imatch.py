@@ -46,7 +46,8 @@ def build_lexicon(docs: DataFrame, text_column: str = "text", least: float = 0.0
 def _lexicons(terms: Column, level: int) -> list[Column]:
     """The sorted terms of a text that are in each lexicon of a level."""
     def place(term: Column) -> Column:
-        return F.pmod(F.xxhash64(term, F.lit(level)), F.lit(RATES[level]))
+        # Terms are hashes, so any of their bits are as good as random.
+        return F.shiftrightunsigned(term, 12 * level).bitwiseAND(F.lit(RATES[level] - 1))
 
     def lexicon(number: int) -> Column:
         return F.filter(terms, lambda term: place(term) == number)
