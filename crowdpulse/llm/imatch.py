@@ -64,10 +64,12 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     counts as empty.  Keys should be unique: rows that share one are taken as
     one text.
     """
-    words = texts.select("key", F.explode(distinct_terms(F.col("text"))).alias("term"))
     # The lexicon has a proven bound; see build_lexicon.
-    held = (words.join(F.broadcast(lexicon), "term").groupBy("key")
-            .agg(F.sort_array(F.collect_set("term")).alias("terms")))
+    listed = F.broadcast(lexicon.select("term", F.col("term").alias("listed")))
+    held = (texts.select("key", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_hash"),
+                         F.explode_outer(distinct_terms(F.col("text"))).alias("term"))
+            .join(listed, "term", "left").groupBy("key", "text_hash")
+            .agg(F.sort_array(F.collect_set("listed")).alias("terms")))
     parts = []
     for level in range(len(RATES)):
         parts += [F.when(F.size(subset) > 0, F.substring(F.md5(F.array_join(
@@ -75,11 +77,8 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
             .otherwise(NOTHING) for subset in _lexicons(F.col("terms"), level)]
     whole = F.md5(F.array_join(F.transform("terms", lambda t: t.cast("string")), " ")
                   .cast("binary"))
-    prints = held.select("key", F.concat(*parts, whole).alias("fingerprint"))
-    plain = F.concat(F.lit(NOTHING * PER_LEVEL * len(RATES)), F.col("text_hash"))
-    return (texts.select("key", F.md5(F.coalesce("text", F.lit("")).cast("binary"))
-                         .alias("text_hash")).join(prints, "key", "left")
-            .select("key", F.coalesce("fingerprint", plain).alias("fingerprint")))
+    return held.select("key", F.concat(*parts, F.when(F.size("terms") > 0, whole)
+                                       .otherwise(F.col("text_hash"))).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
