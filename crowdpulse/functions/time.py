@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crowdpulse.schemas import MAX_EVENT_MS, MIN_EVENT_MS
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
-
 
 def floor_to(ms: Column, length_ms: int) -> Column:
     """Start of the ``length_ms`` bucket holding ``ms``, flooring negatives."""
@@ -25,7 +21,7 @@ def epoch_ms(ts: Column) -> Column:
 
 def epoch_ms_of_utc_wall_clock(ts_ntz: Column) -> Column:
     """Epoch milliseconds of a TIMESTAMP_NTZ read as UTC, whatever the session zone."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts_ntz)
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts_ntz)
     return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
 
 
