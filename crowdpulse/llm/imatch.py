@@ -20,6 +20,7 @@ RATES = (8, 32, 128, 512)
 PER_LEVEL = 8
 DIGITS = 8
 NOTHING = "-" * DIGITS
+LEXICON_BITS = 24  # the lexicon takes 2 MB, whatever the input
 
 
 def distinct_terms(text: Column) -> Column:
@@ -35,50 +36,73 @@ def build_lexicon(docs: DataFrame, text_column: str = "text", least: float = 0.0
     Frequencies cover all rows.  Terms of one document only are left out.  The
     lexicon can't outgrow the average number of distinct terms in a document
     divided by ``least``, however many documents there are.
+
+    Returns one row with ``bits``: a bit set of ``2**LEXICON_BITS`` places, in
+    words of 64 bits, where the place of a term is the start of its hash.
     """
     rows = docs.count()
-    return stored(docs.select(F.explode(distinct_terms(F.col(text_column))).alias("term"))
-                  .groupBy("term").agg(F.count("*").alias("rows"))
-                  .where(F.col("rows").between(max(2, least * rows), max(2, most * rows)))
-                  .select("term"), "lexicon")
+    terms = (docs.select(F.explode(distinct_terms(F.col(text_column))).alias("term"))
+             .groupBy("term").agg(F.count("*").alias("rows"))
+             .where(F.col("rows").between(max(2, least * rows), max(2, most * rows))))
+    bit = F.lit(1).cast("long")
+    held = terms.groupBy(_word(F.col("term")).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", bit, _place(F.col("term")))).alias("bits"))
+    # Words without a term are zero, so that a word's number is its index.
+    words = (docs.sparkSession.range(1 << LEXICON_BITS - 6).select(F.col("id").cast("int").alias("word"))
+             .join(held, "word", "left").select("word", F.coalesce("bits", F.lit(0)).alias("bits")))
+    return stored(words.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
+                  .select(F.col("words.bits").alias("bits")), "lexicon")
+
+
+def _word(term: Column) -> Column:
+    """The word of the lexicon's bit set that holds a term."""
+    return F.shiftrightunsigned(term, 64 - LEXICON_BITS + 6).cast("int")
+
+
+def _place(term: Column) -> Column:
+    """The bit of a term within its word."""
+    return F.shiftrightunsigned(term, 64 - LEXICON_BITS).bitwiseAND(F.lit(63)).cast("int")
 
 
-def _lexicons(terms: Column, level: int) -> list[Column]:
-    """The sorted terms of a text that are in each lexicon of a level."""
-    def place(term: Column) -> Column:
+def _in_lexicon(terms: Column, bits: Column) -> Column:
+    """Those of the terms that the lexicon's bit set holds, sorted."""
+    return F.sort_array(F.filter(terms, lambda term: F.call_function(
+        "shiftright", F.get(bits, _word(term)), _place(term)).bitwiseAND(F.lit(1)) == 1))
+
+
+def _digests(terms: Column) -> Column:
+    """One short hash for each lexicon, of the sorted terms that are in it."""
+    def chosen(level: int, number: int) -> Column:
         # Terms are hashes, so any of their bits are as good as random.
-        return F.shiftrightunsigned(term, 12 * level).bitwiseAND(F.lit(RATES[level] - 1))
+        return F.filter(terms, lambda term: F.shiftrightunsigned(term, 10 * level).bitwiseAND(
+            F.lit(RATES[level] - 1)) == number)
 
-    def lexicon(number: int) -> Column:
-        return F.filter(terms, lambda term: place(term) == number)
+    subsets = F.array(*[chosen(level, number) for level in range(len(RATES))
+                        for number in range(PER_LEVEL)])
+    return F.array_join(F.transform(subsets, lambda subset: F.when(
+        F.size(subset) > 0, F.substring(_hashed(subset), 1, DIGITS)).otherwise(NOTHING)), "")
 
-    return [lexicon(number) for number in range(PER_LEVEL)]
 
+def _hashed(terms: Column) -> Column:
+    return F.md5(F.array_join(terms.cast("array<string>"), " ").cast("binary"))
 
-def fingerprint_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Fingerprints of ``key, text`` rows: ``key, fingerprint``.
+
+def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, **columns: str) -> DataFrame:
+    """Add fingerprints of text columns: ``name="text column"`` adds ``name``.
 
     A fingerprint holds one hash per lexicon, or dashes where the text has no
     term of it, and ends with a hash of all terms in the band (of the whole
     text if there is none).  Equal texts have equal fingerprints.  A null text
-    counts as empty.  Keys should be unique: rows that share one are taken as
-    one text.
+    counts as empty.  Each row is fingerprinted on its own, without a shuffle.
     """
-    # The lexicon has a proven bound; see build_lexicon.
-    listed = F.broadcast(lexicon.select("term", F.col("term").alias("listed")))
-    held = (texts.select("key", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_hash"),
-                         F.explode_outer(distinct_terms(F.col("text"))).alias("term"))
-            .join(listed, "term", "left").groupBy("key", "text_hash")
-            .agg(F.sort_array(F.collect_set("listed")).alias("terms")))
-    parts = []
-    for level in range(len(RATES)):
-        parts += [F.when(F.size(subset) > 0, F.substring(F.md5(F.array_join(
-            F.transform(subset, lambda t: t.cast("string")), " ").cast("binary")), 1, DIGITS))
-            .otherwise(NOTHING) for subset in _lexicons(F.col("terms"), level)]
-    whole = F.md5(F.array_join(F.transform("terms", lambda t: t.cast("string")), " ")
-                  .cast("binary"))
-    return held.select("key", F.concat(*parts, F.when(F.size("terms") > 0, whole)
-                                       .otherwise(F.col("text_hash"))).alias("fingerprint"))
+    # Separate steps, so that the terms of a text are looked up once.
+    for name, text in columns.items():
+        found = texts.withColumn("_bits", lexicon.scalar()).withColumn(
+            "_terms", _in_lexicon(distinct_terms(F.col(text)), F.col("_bits")))
+        whole = F.when(F.size("_terms") > 0, _hashed(F.col("_terms"))).otherwise(
+            F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+        texts = found.withColumn(name, F.concat(_digests(F.col("_terms")), whole)).drop("_terms", "_bits")
+    return texts
 
 
 def likeness(one: Column, other: Column) -> Column:
