@@ -26,7 +26,7 @@ def _add_source(p):
     p.add_argument("--glob", default="*.parquet", help="file name pattern inside --input")
     p.add_argument("--kafka-bootstrap", help="Kafka bootstrap servers (instead of --input)")
     p.add_argument("--topic", default="audience.reactions.v1")
-    p.add_argument("--max-files-per-trigger", type=int, default=1)
+    p.add_argument("--max-files-per-trigger", type=int)
 
 
 def main(argv=None) -> None:
@@ -119,18 +119,18 @@ def run(spark, args) -> None:
     if args.job == "count-stream":
         q = jobs.start_emoji_count_stream(
             _topic_source(spark, args), args.output, args.checkpoint, args.trigger_ms,
-            available_now=args.once, dedup=not args.no_dedup, dedup_delay=args.dedup_delay)
+            available_now=args.once, dedup=not (args.no_dedup or args.kafka_bootstrap), dedup_delay=args.dedup_delay)
         q.awaitTermination()
     elif args.job == "mood-stream":
         from crowdpulse.operators.moods import mood_dimension
         moods = mood_dimension(spark.read.parquet(args.moods))
         jobs.start_crowd_mood_stream(_topic_source(spark, args), moods, args.output,
                                      args.checkpoint, available_now=args.once,
-                                     dedup=not args.no_dedup, dedup_delay=args.dedup_delay
+                                     dedup=not (args.no_dedup or args.kafka_bootstrap), dedup_delay=args.dedup_delay
                                      ).awaitTermination()
     elif args.job == "audience-stream":
         jobs.start_audience_size_stream(_topic_source(spark, args), args.output, args.checkpoint,
-                                        available_now=args.once, dedup=not args.no_dedup,
+                                        available_now=args.once, dedup=not (args.no_dedup or args.kafka_bootstrap),
                                         dedup_delay=args.dedup_delay).awaitTermination()
     elif args.job == "backfill":
         jobs.start_backfill_stream(spark, _topic_source(spark, args), args.table,
@@ -160,11 +160,12 @@ def run(spark, args) -> None:
                                    "signature"), args.output)
     elif args.job == "feed-delivery":
         from crowdpulse.operators.delivery import subscriber_intervals
-        intervals = subscriber_intervals(
-            spark.read.schema(SUBSCRIBER_LOG_SCHEMA).parquet(args.log)).checkpoint()
+
+        def intervals():
+            return subscriber_intervals(spark.read.schema(SUBSCRIBER_LOG_SCHEMA).parquet(args.log))
+
         updates = file_stream(spark, args.counts,
-                              "emitted_ms bigint, window_start_ms bigint, emoji string, value string",
-                              max_files_per_trigger=None)
+                              "emitted_ms bigint, window_start_ms bigint, emoji string, value string")
         more_jobs.start_feed_delivery_stream(intervals, updates, args.output, args.checkpoint,
                                              available_now=args.once).awaitTermination()
     elif args.job == "archive":

@@ -25,6 +25,7 @@ def propagate_moods(pairs: DataFrame, seeds: DataFrame, max_rounds: int = 20) ->
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
+    pairs = pairs.select("emoji_a", "emoji_b", "together").checkpoint()  # every round reads them
     edges = (pairs.select(F.col("emoji_a").alias("dst"), F.col("emoji_b").alias("src"), "together")
              .unionByName(pairs.select(F.col("emoji_b").alias("dst"), F.col("emoji_a").alias("src"),
                                        "together")))
