@@ -4,7 +4,8 @@ A string counts as a repeat if the same ``length`` bytes start earlier: in a
 document with a smaller id, or further up in the same one.  Strings are compared
 only around anchors, places that the text itself chooses so that every string
 of that length holds at least one.  Anchors whose bytes occur once are dropped
-first; the surroundings of the others are sorted by anchor and compared.
+first.  Hashes of the surroundings then find whole copies, and only what is left
+is sorted by anchor and compared.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdpulse.llm.common import stored
 from crowdpulse.sources.tables import read_table
 
 GRAM = 32  # bytes of an anchor
@@ -63,6 +65,19 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
+def _bit_set(bits: DataFrame) -> np.ndarray:
+    """The places ``bit`` from 0 to ``2**FILTER_BITS - 1`` as words of 64 bits."""
+    words = (bits.groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toPandas())
+    held = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return held
+
+
+def _holds(held: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (held[bit >> 6] >> (bit & 63) & 1).astype(bool)
+
+
 def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """A bit set of the hashes of anchors that occur more than once."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,35 +93,74 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
 
     grams = texts.select("data").mapInArrow(find, "gram long, count long")
     repeated = grams.groupBy("gram").agg(F.sum("count").alias("count")).where("count > 1")
-    bit = F.shiftright("gram", 48 - FILTER_BITS)
-    words = (repeated.groupBy(F.shiftright(bit, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftright(gram, {48 - FILTER_BITS}) & 63))"))
-                  .alias("bits")).toPandas())
-    held = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return held
+    return _bit_set(repeated.select(F.shiftright("gram", 48 - FILTER_BITS).alias("bit")))
 
 
 def repeated_spans(texts: DataFrame, length: int = 100) -> DataFrame:
     """Spans ``id, begin, end`` of bytes that repeat an earlier string.
 
     ``texts`` has ``id`` and ``data``.  Spans of a text may overlap.
+
+    The bytes around an anchor are its context.  All strings of a context start
+    earlier where it occurred first, so later ones are repeats as a whole, and
+    hashes suffice to find them.  Bytes are sent only for the first occurrence
+    of each context, and only if the anchor has several contexts.
     """
     reach = length - GRAM
-    shared = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length))
+    repeated = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length))
     id_type = dict(texts.dtypes)["id"]
+    texts = texts.select("id", "data", F.xxhash64("id").alias("key"))
+
+    def repeated_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, hashes = anchors(data, length)
+        some = _holds(repeated.value, (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64))
+        return at[some], hashes[some]
+
+    def find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, columns = [], []
+            for row, text in enumerate(batch.column("data")):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                if len(data) < length:
+                    continue
+                at, hashes = repeated_places(data)
+                before, after = np.minimum(at, reach), np.minimum(len(data) - at, length)
+                around = window_hashes(np.pad(data, reach), length + reach)[at]
+                around = _mixed(around + (before * 256 + after).astype(np.uint64))
+                rows += [row] * len(at)
+                columns.append((hashes.view(np.int64), around.view(np.int64), at, at - before,
+                                at + after))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(rows)),
+                     *[pa.array(np.concatenate(x)) for x in zip(*columns, strict=True)]],
+                    names=["id", "gram", "context", "place", "begin", "end"])
+
+    contexts = texts.mapInArrow(find_contexts, f"id {id_type}, gram long, context long, "
+                                               "place long, begin long, end long")
+    firsts = stored(contexts.groupBy("context").agg(
+        F.min(F.struct("id", "place")).alias("first"), F.min("gram").alias("gram"),
+        F.count("*").alias("number")), "first-contexts")
+    copies = (contexts.select("id", "context", "place", "begin", "end")
+              .join(firsts.where("number > 1").select("context", "first"), "context")
+              .where(F.struct("id", "place") > F.col("first")).select("id", "begin", "end"))
+
+    several = firsts.groupBy("gram").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    asked = texts.sparkSession.sparkContext.broadcast(_bit_set(
+        firsts.join(several, "gram", "left_semi").select(
+            F.shiftrightunsigned(F.xxhash64("first.id"), 64 - FILTER_BITS).bitwiseXOR(
+                F.col("first.place").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))).alias("bit"))))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = shared.value
         for batch in batches:
             rows, grams, places, around, before, after = [], [], [], [], [], []
+            keys = batch.column("key").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
             for row, text in enumerate(batch.column("data")):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 if len(data) < length:
                     continue
-                at, hashes = anchors(data, length)
-                bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                some = (held[bit >> 6] >> (bit & 63) & 1).astype(bool)
+                at, hashes = repeated_places(data)
+                some = _holds(asked.value, int(keys[row]) ^ at & (1 << FILTER_BITS) - 1)
                 at, hashes = at[some], hashes[some]
                 padded = bytes(reach) + text.as_py() + bytes(reach)
                 around += [padded[p:p + length + reach] for p in at.tolist()]
@@ -125,11 +179,17 @@ def repeated_spans(texts: DataFrame, length: int = 100) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come by anchor and then in corpus order.  Strings of the anchor
         # that the last batch ended with are remembered for the next one.
-        last, known = None, np.empty(0, np.uint64)
+        last, known, spot = None, np.empty(0, np.uint64), None
         shifts = np.arange(reach + 1)  # bytes between the string's start and the anchor
         for batch in batches:
+            # A document that landed twice has the same place twice: one will do.
+            spots = list(zip(*(batch.column(c).to_pylist() for c in ("gram", "id", "place")),
+                             strict=True))
+            batch = batch.filter(pa.array([a != b for a, b in zip([spot, *spots], spots)],
+                                          pa.bool_()))
             if not len(batch):
                 continue
+            spot = spots[-1]
             gram, place, before, after = (batch.column(c).to_numpy()
                                           for c in ("gram", "place", "before", "after"))
             data = np.frombuffer(b"".join(batch.column("around").to_pylist()), np.uint8)
@@ -155,8 +215,9 @@ def repeated_spans(texts: DataFrame, length: int = 100) -> DataFrame:
 
     near = texts.mapInArrow(surround, f"id {id_type}, gram long, place long, before long, "
                                       "after long, around binary")
-    return (near.repartition("gram").sortWithinPartitions("gram", "id", "place")
-            .mapInArrow(compare, f"id {id_type}, begin long, end long"))
+    differing = (near.repartition("gram").sortWithinPartitions("gram", "id", "place")
+                 .mapInArrow(compare, f"id {id_type}, begin long, end long"))
+    return copies.union(differing)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id",
@@ -165,9 +226,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
 
     Returns one row per input row: id, ``n_bytes``, ``n_removed``, ``n_spans``
     (removed runs) and ``kept``, the remaining bytes.  Repeats are judged on the
-    input, not on what is left.  A null text counts as empty.  Ids should be
-    unique and not null: rows that share one lose what any of them repeats, and
-    rows without one keep all their bytes.
+    input, not on what is left.  A null text counts as empty.  A document that
+    landed twice does not repeat itself: both rows lose what one would.  Rows
+    that share an id but not a text are not compared at equal places and lose
+    what any of them repeats.  Rows without an id keep all their bytes.
     """
     texts = docs.select(F.col(id_column).alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("data"))

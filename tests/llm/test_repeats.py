@@ -40,6 +40,15 @@ def test_equals_brute_force(documents):
     assert remove_repeats(documents([])).count() == 0
 
 
+def test_documents_that_landed_twice(documents):
+    rng = random.Random(5)
+    parts = ["".join(rng.choice("abcde ") for _ in range(n)) for n in (150, 200, 400)]
+    rows = [(1, parts[0] + parts[1]), (2, parts[2] + parts[0]), (3, parts[1] + "x" + parts[2])]
+    twice = remove_repeats(documents(rows + rows + [(None, parts[0])]))
+    assert twice.count() == 7
+    assert result(twice.where("doc_id is not null")) == brute_force(rows, 100)
+
+
 def test_real_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     rows = [(r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect()]
