@@ -186,10 +186,10 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 8, frequent: int = 1
     into sections that bound the memory of a task.
     """
     words = counts.where("word is not null")
-    head = words.orderBy(F.desc("count"), "word").limit(frequent).select("word", "count").toPandas()
+    head = words.orderBy(F.desc("count"), "word").limit(frequent).select("word", "count").toArrow().to_pandas()
     rest = (words.join(F.broadcast(docs.sparkSession.createDataFrame(
         head[["word"]], "word string")), "word", "left_anti")
-        .groupBy("ending").agg(F.sum("count").alias("count")).toPandas())
+        .groupBy("ending").agg(F.sum("count").alias("count")).toArrow().to_pandas())
     ends = counts.where("word is null").agg(F.sum("count")).first()[0] or 0
     base = np.full(len(head) + ENDINGS + 1, EXTRA)
     base[:len(head)] += head["count"]
@@ -208,7 +208,7 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 8, frequent: int = 1
                   np.full((states, states), 0.05 / states) + 0.95 * np.eye(states),
                   base[:, None] * rng.uniform(0.5, 1.5, (len(base), states)))
     model.emits /= model.emits.sum(0)
-    some = docs.orderBy(F.xxhash64("text"), "id").limit(first_texts).select("text").toPandas()
+    some = docs.orderBy(F.xxhash64("text"), "id").limit(first_texts).select("text").toArrow().to_pandas()
     for _ in range(12 if len(some) else 0):
         model = _improved(model, *section_counts(model, pa.array(some["text"], pa.string())), base)
 
@@ -233,7 +233,7 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 8, frequent: int = 1
 
         fields = ", ".join(f"s{k} float" for k in range(states))
         summed = (docs.select("text").mapInArrow(gather, f"row int, {fields}").groupBy("row")
-                  .agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)])).toPandas()
+                  .agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)])).toArrow().to_pandas()
         rows = np.zeros((states + 1 + len(base), states))
         rows[summed["row"].to_numpy(int) + states + 1] = summed.drop(columns="row").to_numpy()
         model = _improved(model, rows[0], rows[1:states + 1], rows[states + 1:], base)

@@ -68,9 +68,9 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _bit_set(bits: DataFrame) -> np.ndarray:
     """The places ``bit`` from 0 to ``2**FILTER_BITS - 1`` as words of 64 bits."""
     words = (bits.groupBy(F.shiftright("bit", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow())
     held = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy()
     return held
 
 
