@@ -35,7 +35,8 @@ class ChunkTokenizer:
 
     The vocabulary drops white space and never merges letters with other
     characters, so a text's ids are those of its parts in order.  Parts with an
-    apostrophe are encoded whole, since contractions join both kinds.
+    apostrophe are encoded whole, since contractions join both kinds.  So are
+    those with one of the vocabulary's added tokens, such as an end of text.
     """
 
     PART = re.compile(r"[^\W\d_]+|[\W\d_]+")
@@ -46,7 +47,7 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self._encode(self.MARK)[0]
         self.most = most
         self.known: dict[str, bytes] = {}  # ids as unsigned 32-bit numbers
@@ -55,7 +56,7 @@ class ChunkTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _parts(self, chunk: str) -> list[str]:
-        if chunk.isalpha() or "'" in chunk:
+        if chunk.isalpha() or "'" in chunk or any(token in chunk for token in self.added):
             return [chunk]
         return self.PART.findall(unicodedata.normalize("NFC", chunk))
 
@@ -74,9 +75,22 @@ class ChunkTokenizer:
                 self.known[part] = held[start:end]
                 start = end + 4
 
+    def _lowered(self, texts: pa.Array) -> pa.Array:
+        """Texts in lower case, which have fewer distinct words but the same ids.
+
+        Added tokens count only as they are spelled, so texts that hold one in
+        any case stay as they are.
+        """
+        lowered = pc.ascii_lower(texts)
+        for token in self.added:
+            holds = pc.match_substring(lowered, pc.ascii_lower(pa.scalar(token)).as_py())
+            if pc.any(holds).as_py():
+                lowered = pc.if_else(holds, texts, lowered)
+        return lowered
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids end."""
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(self._lowered(texts))
         chunks = words.flatten().dictionary_encode()
         names = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.most:

@@ -10,14 +10,14 @@ from crowdpulse.llm.packing import ChunkTokenizer, pack_documents, packing_plan
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", "  ", "a", "it's  don't '' 's", "x² Ⅷ 10 0 a0b", "été ́a", "ΣΑΣ İstanbul",
-       "one two three", "<|endoftext|> </s>", "日本語 テスト。", "🙂🙂 ok", "A.B.C!!! ***", "\x00\x1c"]
+       "one two three", "<|endoftext|> </s>", "日本語 テスト。", "🙂🙂 ok", "A.B.C!!! ***", "\x00\x1c",
+       "See<|endoftext|>HERE, A1 <|startoftext|><|EndOfText|>", "<|ENDOFTEXT|> a<|endoftext|"]
 
 
 @pytest.fixture(scope="module")
 def encoder():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
