@@ -58,7 +58,9 @@ class ChunkTokenizer:
     def _parts(self, chunk: str) -> list[str]:
         if chunk.isalpha() or "'" in chunk or any(token in chunk for token in self.added):
             return [chunk]
-        return self.PART.findall(unicodedata.normalize("NFC", chunk))
+        composed = unicodedata.normalize("NFC", chunk)
+        # The lower case of this letter ends in a mark, which joins what follows.
+        return [chunk] if "\u0130" in composed else self.PART.findall(composed)
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts, a few hundred to a call."""

@@ -11,7 +11,8 @@ from crowdpulse.llm.packing import ChunkTokenizer, pack_documents, packing_plan
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", "  ", "a", "it's  don't '' 's", "x² Ⅷ 10 0 a0b", "été ́a", "ΣΑΣ İstanbul",
        "one two three", "<|endoftext|> </s>", "日本語 テスト。", "🙂🙂 ok", "A.B.C!!! ***", "\x00\x1c",
-       "See<|endoftext|>HERE, A1 <|startoftext|><|EndOfText|>", "<|ENDOFTEXT|> a<|endoftext|"]
+       "See<|endoftext|>HERE, A1 <|startoftext|><|EndOfText|>", "<|ENDOFTEXT|> a<|endoftext|",
+       "BELED\u0130YES\u0130, \u01303 I\u0307. <|endoftext|> I\u0307."]
 
 
 @pytest.fixture(scope="module")
