@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdpulse.llm.common import by_size, fold, stored
@@ -128,6 +128,11 @@ def mixture(texts: pa.Array, model: np.ndarray, rounds: int = 8,
     return found, held
 
 
+def _written(text_column: str) -> Column:
+    """Whether a text has any letter; null for a null text."""
+    return F.col(text_column).rlike(r"\p{L}")
+
+
 def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
     """Predict the languages of every document from its whole text.
@@ -141,7 +146,7 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], id_column:
     names = list(model)
     table = np.stack([model[n] for n in names], 1) if names else None
     rows = docs.select(F.col(id_column).alias("id"), F.when(
-        F.col(text_column).rlike(r"\p{L}"), F.col(text_column)).alias("text"))
+        _written(text_column), F.col(text_column)).alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,9 +180,12 @@ def keep_identified(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The documents written in some language, with all their columns.
 
     The languages are learned from the documents' own labels.  Documents whose
-    language stays undetermined are dropped: those without any letter.
+    language stays undetermined are dropped: those without any letter.  If no
+    document has a label, all others stay.
     """
     model = learn_languages(docs, text_column, lang_column)
+    if not model:
+        return docs.where(_written(text_column))
     rejected = stored(identify_languages(docs, model, id_column, text_column)
                       .where(F.col("lang_pred") == UNDETERMINED)
                       .select(F.col(id_column).alias("rejected_id")), "rejected-documents")
