@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_one_each(docs: DataFrame, judged: Callable[[DataFrame], DataFrame], id_column: str,
+                  text_column: str, name: str) -> DataFrame:
+    """The documents that a judgement keeps, one row of each group.
+
+    ``judged`` gets rows of ``id`` and ``text`` and returns, for each, its
+    ``id`` and whether it is ``kept``.  This id holds the document's own id and
+    a hash of its text, so documents with null or repeated ids are judged
+    apart.  It sorts by the own id, nulls last.  Of rows that repeat both the
+    id and the text, one stays.
+    """
+    key = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"),
+                   F.md5(F.col(text_column).cast("binary")).alias("text_hash"))
+    found = judged(docs.select(key.alias("id"), F.col(text_column).alias("text")))
+    # Only documents that go or that landed more than once need a closer look.
+    special = stored(found.groupBy("id").agg(F.count("*").alias("rows"),
+                                             F.max("kept").alias("kept"))
+                     .where("not kept or rows > 1")
+                     .select(F.col("id").alias("key"), "kept"), name)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    once = keyed.join(special, "key", "left_anti").select("row.*")
+    again = special.where("kept")
+    if again.isEmpty():
+        return once
+    landed = keyed.join(again, "key", "left_semi").groupBy("key").agg(
+        F.first("row").alias("row"))
+    return once.unionByName(landed.select("row.*"))
+
+
 def fold(id_column: Column, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1``: crc32 of the id as text."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % folds

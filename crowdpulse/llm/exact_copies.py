@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.common import BLANKS, stored
+from crowdpulse.llm.common import BLANKS, keep_one_each, stored
 from crowdpulse.sources.tables import read_table
 
 
@@ -72,10 +72,13 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns (see ``mark_copies``)."""
-    dropped = stored(mark_copies(docs, id_column, text_column).where("not kept")
-                     .select(F.col(id_column).alias("dropped_id")), "dropped-copies")
-    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """One document of each group of equal texts, with all its columns.
+
+    It is the one that ``mark_copies`` names.  Exactly one row stays, also if
+    ids are null or repeated.
+    """
+    return keep_one_each(docs, lambda rows: mark_copies(rows, "id", "text"), id_column,
+                         text_column, "dropped-copies")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.common import by_size, fold, stored
+from crowdpulse.llm.common import by_size, fold
 from crowdpulse.sources.tables import read_table
 
 GRAM_BITS = 16  # n-grams are counted in this many hashed classes per language
@@ -175,7 +175,7 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], id_column:
     ).withColumnRenamed("id", id_column)
 
 
-def keep_identified(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def keep_identified(docs: DataFrame, text_column: str = "text",
                     lang_column: str = "lang") -> DataFrame:
     """The documents written in some language, with all their columns.
 
@@ -186,10 +186,16 @@ def keep_identified(docs: DataFrame, id_column: str = "doc_id", text_column: str
     model = learn_languages(docs, text_column, lang_column)
     if not model:
         return docs.where(_written(text_column))
-    rejected = stored(identify_languages(docs, model, id_column, text_column)
-                      .where(F.col("lang_pred") == UNDETERMINED)
-                      .select(F.col(id_column).alias("rejected_id")), "rejected-documents")
-    return docs.join(rejected, docs[id_column].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    names, table = list(model), np.stack(list(model.values()), 1)
+
+    @F.arrow_udf("string")
+    def main_language(texts: pa.Array) -> pa.Array:
+        shares = [mixture(part, table)[0] for part in by_size(texts.fill_null(""), 2 << 20)]
+        return pa.array([names[k] for part in shares for k in part.argmax(1)], pa.string())
+
+    written = F.when(_written(text_column), F.col(text_column))
+    found = F.when(written.isNotNull(), main_language(written)).otherwise(UNDETERMINED)
+    return docs.where(found != UNDETERMINED)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.common import by_size, stored
+from crowdpulse.llm.common import by_size, keep_one_each, stored
 from crowdpulse.llm.components import connected_components
 from crowdpulse.sources.tables import read_table
 
@@ -162,12 +162,14 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
-    The document with the group's smallest id stays.
+    The document with the group's smallest id stays.  Exactly one row stays,
+    also if ids are null or repeated.
     """
-    dropped = stored(group_near_copies(docs, shingle, distance, id_column, text_column)
-                     .where(~F.col(id_column).eqNullSafe(F.col("component_id")))
-                     .select(F.col(id_column).alias("dropped_id")), "dropped-near-copies")
-    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    def judged(rows: DataFrame) -> DataFrame:
+        return group_near_copies(rows, shingle, distance, "id", "text").select(
+            "id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+    return keep_one_each(docs, judged, id_column, text_column, "dropped-near-copies")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,8 @@ def source_targets(sizes: DataFrame, passes: int = 3, weight=cycling_weight) ->
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source", passes: int = 3, seed: int = 17) -> DataFrame:
+                source_column: str = "source", passes: int = 3, seed: int = 17,
+                also: tuple[str, ...] = ()) -> DataFrame:
     """How many words a mix of all sources takes from each document.
 
     Returns one row per input row, in the order in which the mix first
@@ -62,15 +63,18 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     A null or blank text has size 0 and nothing is taken from it.  A null
     source is a source of its own.  Repeated rows queue one after the other.
+    The columns ``also`` are returned as they are.
     """
     words = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD))
     rows = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                               words.cast("long").alias("size"),
-                              F.xxhash64(text_column).alias("text_hash")), "document-sizes")
+                              F.xxhash64(text_column).alias("text_hash"), *also),
+                  "document-sizes")
     targets = stored(source_targets(rows.groupBy("source").agg(
         F.sum("size").alias("source_size")), passes), "source-targets")
     queued = rows.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select(
-        "id", "size", "text_hash", "rank", "source_size", "target", "weight", "closing")
+        "id", "size", "text_hash", "rank", "source_size", "target", "weight", "closing",
+        *also)
     queued = shuffled_totals(queued, "rank", ["id", "text_hash"], F.col("size"), seed)
     # What the source serves of this document in each pass over its queue.
     goal = F.round("target").cast("long")
@@ -79,7 +83,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
               for turn in range(passes)]
     return (queued.withColumn("finish", (F.col("before") + F.col("size")) / F.col("weight"))
             .select(F.col("id").alias(id_column), "size", "source_size", "target",
-                    sum(served).cast("long").alias("taken"), "finish")
+                    sum(served).cast("long").alias("taken"), "finish", *also)
             .orderBy("finish", id_column))
 
 
@@ -88,17 +92,19 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The documents of the mix with all their columns, each as often as taken.
 
     Copies are whole: a document taken in part appears if at least half of it
-    was taken.  See ``mix_sources`` for odd rows; rows that repeat an id are
-    taken as often as that id's first row.
+    was taken.  See ``mix_sources`` for odd rows; rows that repeat
+    an id and a text are taken as often as the first of them.
     """
-    mix = mix_sources(docs, id_column, text_column, source_column, passes)
+    rows = docs.withColumn("text_key", F.xxhash64(text_column))
+    mix = mix_sources(rows, id_column, text_column, source_column, passes, also=("text_key",))
     copies = stored(mix.where("taken > 0")
-                    .groupBy(F.col(id_column).alias("mixed_id"))
+                    .groupBy(F.col(id_column).alias("mixed_id"), F.col("text_key").alias("mixed_key"))
                     .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int"))
                          .alias("mixed_copies")).where("mixed_copies > 0"), "mixed-copies")
-    repeated = docs.join(copies, docs[id_column].eqNullSafe(copies["mixed_id"]))
+    repeated = rows.join(copies, rows[id_column].eqNullSafe(copies["mixed_id"])
+                         & (rows["text_key"] == copies["mixed_key"]))
     return (repeated.withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*[rows[c] for c in docs.columns]))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,3 +38,10 @@ def test_kept_documents_keep_their_columns(documents):
                      "doc_id long, text string, keep_id string")
     assert sorted(map(tuple, drop_copies(docs).collect())) == [(2, " a", "y"), (3, "b", None)]
     assert mark_copies(documents([])).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(documents):
+    docs = documents([(None, "a"), (None, "a"), (None, "b"), (1, "a"), (2, "c"), (2, "c"),
+                      (2, "d"), (3, "d"), (1, "d")])
+    assert sorted(map(tuple, drop_copies(docs).collect()), key=str) == [
+        (1, "a"), (1, "d"), (2, "c"), (None, "b")]

@@ -58,3 +58,10 @@ def test_documents_repeat_as_often_as_taken(documents):
     for i, r in taken.items():
         assert copies.get(i, 0) == (int(r["taken"] / r["size"] + 0.5) if r["size"] else 0)
     assert mix_sources(documents([], SCHEMA)).count() == 0
+
+
+def test_texts_without_an_id_are_taken_each_for_itself(documents):
+    data = [(None, f"{r[1] or ''} x{i}", *r[2:]) for i, r in enumerate(rows())]
+    mix = mix_sources(documents(data, SCHEMA)).collect()
+    assert mixed_documents(documents(data, SCHEMA)).count() == \
+        sum(int(r["taken"] / r["size"] + 0.5) for r in mix)
