@@ -56,6 +56,33 @@ def keep_one_each(docs: DataFrame, judged: Callable[[DataFrame], DataFrame], id_
     return once.unionByName(landed.select("row.*"))
 
 
+def bit_set(hashes: DataFrame, name: str, bits: int = 24) -> DataFrame:
+    """One row with ``bits``, a set of ``2**bits`` places as words of 64 bits.
+
+    ``hashes`` has a column ``hash`` of 64 bits, whose first ``bits`` bits are
+    its place.  The set has the same size for any input, so every task can hold
+    it.  It is stored under ``name``.
+    """
+    one = F.lit(1).cast("long")
+    held = hashes.groupBy(F.shiftrightunsigned("hash", 70 - bits).alias("id")).agg(F.bit_or(
+        F.call_function("shiftleft", one, _bit_place(F.col("hash"), bits))).alias("held"))
+    # Words without a hash are zero, so that a word's number is its index.
+    words = hashes.sparkSession.range(1 << bits - 6).join(held, "id", "left").select(
+        F.struct("id", F.coalesce("held", F.lit(0)).alias("held")).alias("word"))
+    return stored(words.agg(F.sort_array(F.collect_list("word")).alias("words"))
+                  .select(F.col("words.held").alias("bits")), name)
+
+
+def may_hold(held: Column, value: Column, bits: int = 24) -> Column:
+    """Whether a bit set has the place of a hash: true for all hashes in it."""
+    word = F.get(held, F.shiftrightunsigned(value, 70 - bits).cast("int"))
+    return F.call_function("shiftright", word, _bit_place(value, bits)).bitwiseAND(F.lit(1)) == 1
+
+
+def _bit_place(value: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(value, 64 - bits).bitwiseAND(F.lit(63)).cast("int")
+
+
 def fold(id_column: Column, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1``: crc32 of the id as text."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % folds
