@@ -42,16 +42,22 @@ def keep_one_each(docs: DataFrame, judged: Callable[[DataFrame], DataFrame], id_
                    F.md5(F.col(text_column).cast("binary")).alias("text_hash"))
     found = judged(docs.select(key.alias("id"), F.col(text_column).alias("text")))
     # Only documents that go or that landed more than once need a closer look.
+    # All others miss the bit set of these, but for a few, and stay where they are.
     special = stored(found.groupBy("id").agg(F.count("*").alias("rows"),
                                              F.max("kept").alias("kept"))
                      .where("not kept or rows > 1")
                      .select(F.col("id").alias("key"), "kept"), name)
+    listed = bit_set(special.select(F.xxhash64("key").alias("hash")), f"{name}-places")
     keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
-    once = keyed.join(special, "key", "left_anti").select("row.*")
+    listing = may_hold(F.col("listed"), F.xxhash64("key"))
+    keyed = keyed.withColumn("listed", listed.scalar())
+    doubtful = keyed.where(listing).drop("listed")
+    once = keyed.where(~listing).select("row.*").unionByName(
+        doubtful.join(special, "key", "left_anti").select("row.*"))
     again = special.where("kept")
     if again.isEmpty():
         return once
-    landed = keyed.join(again, "key", "left_semi").groupBy("key").agg(
+    landed = doubtful.join(again, "key", "left_semi").groupBy("key").agg(
         F.first("row").alias("row"))
     return once.unionByName(landed.select("row.*"))
 
@@ -88,10 +94,17 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def shuffled_place(ties: list[Column], seed: int = 0, slices: int = 1024) -> Column:
+    """The place of a row in a shuffled order, which starts with its slice."""
+    place = F.xxhash64(F.lit(seed), *ties)
+    return F.struct(F.pmod(F.shiftright(place, 40), F.lit(slices)).alias("slice"), place.alias("hash"),
+                    *[tie.alias(f"tie{i}") for i, tie in enumerate(ties)])
+
+
 def shuffled_totals(rows: DataFrame, group: str, ties: list[str], value: Column,
-                    seed: int = 0, slices: int = 1024) -> DataFrame:
+                    seed: int = 0) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the rows of the same group
-    that come earlier in a shuffled order.
+    that come earlier in a shuffled order, and ``place`` in that order.
 
     The order follows a hash of the ``ties`` columns, which should tell rows
     apart, so reruns agree.  Each group is cut into slices of that order.
@@ -99,21 +112,20 @@ def shuffled_totals(rows: DataFrame, group: str, ties: list[str], value: Column,
     across them, so a group that holds most rows still spreads over many tasks.
     ``group`` must not be null.
     """
-    place = F.xxhash64(F.lit(seed), *ties)
-    rows = rows.withColumns({"_value": value, "_place": place,
-                             "_slice": F.pmod(F.shiftright(place, 40), F.lit(slices))})
-    rows = rows.withColumn("_place", F.struct("_slice", "_place", *ties))
+    rows = rows.withColumns({"_value": value,
+                             "place": shuffled_place([F.col(tie) for tie in ties], seed)})
+    rows = rows.withColumn("_slice", F.col("place.slice"))
     sums = rows.groupBy(group, "_slice").agg(F.sum("_value").alias("_sum"))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     carried = sums.select(group, "_slice", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))
                           .alias("_carried"))
-    inside = Window.partitionBy(group, "_slice").orderBy("_place").rowsBetween(
+    inside = Window.partitionBy(group, "_slice").orderBy("place").rowsBetween(
         Window.unboundedPreceding, -1)
     return (rows.join(carried, [group, "_slice"])
             .withColumn("before", F.col("_carried")
                         + F.coalesce(F.sum("_value").over(inside), F.lit(0)))
-            .drop("_value", "_place", "_slice", "_carried"))
+            .drop("_value", "_slice", "_carried"))
 
 
 def by_size(texts: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.common import WORD, shuffled_totals, stored
+from crowdpulse.llm.common import WORD, shuffled_place, shuffled_totals, stored
 from crowdpulse.sources.tables import read_table
 
 
@@ -50,61 +50,72 @@ def source_targets(sizes: DataFrame, passes: int = 3, weight=cycling_weight) ->
             .drop("level", "end"))
 
 
-def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source", passes: int = 3, seed: int = 17,
-                also: tuple[str, ...] = ()) -> DataFrame:
-    """How many words a mix of all sources takes from each document.
-
-    Returns one row per input row, in the order in which the mix first
-    finishes the documents: id, ``size`` (words), ``source_size``, ``target``
-    of the source, ``taken`` (words taken, repeats counted) and ``finish``, the
-    virtual time at which the document's first copy is served.  The document at
-    the closing time is taken in part, so that a source meets its target.
-
-    A null or blank text has size 0 and nothing is taken from it.  A null
-    source is a source of its own.  Repeated rows queue one after the other.
-    The columns ``also`` are returned as they are.
-    """
+def _queued(docs: DataFrame, id_column: str, text_column: str, source_column: str, passes: int,
+            seed: int) -> DataFrame:
+    """Each document in its source's queue, with the words ``taken`` from it."""
     words = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD))
     rows = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                               words.cast("long").alias("size"),
-                              F.xxhash64(text_column).alias("text_hash"), *also),
-                  "document-sizes")
+                              F.xxhash64(text_column).alias("text_hash")), "document-sizes")
     targets = stored(source_targets(rows.groupBy("source").agg(
         F.sum("size").alias("source_size")), passes), "source-targets")
     queued = rows.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select(
-        "id", "size", "text_hash", "rank", "source_size", "target", "weight", "closing",
-        *also)
+        "id", "d.source", "size", "text_hash", "rank", "source_size", "target", "weight")
     queued = shuffled_totals(queued, "rank", ["id", "text_hash"], F.col("size"), seed)
     # What the source serves of this document in each pass over its queue.
     goal = F.round("target").cast("long")
     served = [F.greatest(F.lit(0), F.least(F.col("size"), goal - F.col("before")
                                            - F.col("source_size") * turn))
               for turn in range(passes)]
-    return (queued.withColumn("finish", (F.col("before") + F.col("size")) / F.col("weight"))
-            .select(F.col("id").alias(id_column), "size", "source_size", "target",
-                    sum(served).cast("long").alias("taken"), "finish", *also)
-            .orderBy("finish", id_column))
+    return queued.withColumn("taken", sum(served).cast("long"))
+
+
+def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                source_column: str = "source", passes: int = 3, seed: int = 17) -> DataFrame:
+    """How many words a mix of all sources takes from each document.
+
+    Returns one row per input row, in the order in which the mix first
+    finishes the documents: id, ``size`` (words), ``source_size``, ``target``
+    of the source, ``taken`` (words taken, repeats counted) and ``finish``, the
+    virtual time at which the document's first copy is served.  The document at
+    the closing time is taken in part, so that a source meets its target.
+
+    A null or blank text has size 0 and nothing is taken from it.  A null
+    source is a source of its own.  Repeated rows queue one after the other.
+    """
+    finish = (F.col("before") + F.col("size")) / F.col("weight")
+    return (_queued(docs, id_column, text_column, source_column, passes, seed)
+            .select(F.col("id").alias(id_column), "size", "source_size", "target", "taken",
+                    finish.alias("finish")).orderBy("finish", id_column))
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    source_column: str = "source", passes: int = 3) -> DataFrame:
+                    source_column: str = "source", passes: int = 3, seed: int = 17) -> DataFrame:
     """The documents of the mix with all their columns, each as often as taken.
 
     Copies are whole: a document taken in part appears if at least half of it
-    was taken.  See ``mix_sources`` for odd rows; rows that repeat
-    an id and a text are taken as often as the first of them.
+    was taken.  See ``mix_sources`` for odd rows; rows that repeat an id and a
+    text are taken as often as the one of them that is taken most.
+
+    A source takes its queue some times over and then once more up to some
+    place.  One row per source says how often and up to where, and documents
+    are compared with it where they are, so no text is shuffled.
     """
-    rows = docs.withColumn("text_key", F.xxhash64(text_column))
-    mix = mix_sources(rows, id_column, text_column, source_column, passes, also=("text_key",))
-    copies = stored(mix.where("taken > 0")
-                    .groupBy(F.col(id_column).alias("mixed_id"), F.col("text_key").alias("mixed_key"))
-                    .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int"))
-                         .alias("mixed_copies")).where("mixed_copies > 0"), "mixed-copies")
-    repeated = rows.join(copies, rows[id_column].eqNullSafe(copies["mixed_id"])
-                         & (rows["text_key"] == copies["mixed_key"]))
-    return (repeated.withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies")))
-            .select(*[rows[c] for c in docs.columns]))
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    queued = (_queued(docs, id_column, text_column, source_column, passes, seed).where("size > 0")
+              .select("source", "place", copies.alias("copies")))
+    # The number of copies never rises along a queue and falls by one at most.
+    served = queued.groupBy("source", "copies").agg(F.max("place").alias("last"))
+    limits = stored(served.groupBy("source").agg(
+        F.min("copies").alias("copies"), F.max_by("last", "copies").alias("last"),
+        (F.max("copies") > F.min("copies")).alias("partly")), "source-limits")
+    place = shuffled_place([F.col(id_column), F.xxhash64(text_column)], seed)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_column).alias("source"),
+                       place.alias("place")).where(F.col(f"row.`{text_column}`").rlike(WORD))
+    once_more = (F.col("partly") & (F.col("place") <= F.col("last"))).cast("int")
+    taken = rows.alias("d").join(limits.alias("t"), F.expr("d.source <=> t.source")).select(
+        "row", (F.col("copies") + once_more).alias("copies")).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
