@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.common import BLANKS, keep_one_each, stored
+from crowdpulse.llm.common import BLANKS, bit_set, keep_one_each, may_hold, stored
 from crowdpulse.sources.tables import read_table
 
 
@@ -48,10 +48,12 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     groups = stored(_keepers(hashes, ["hash"]).where("group_size > 1"), "copy-groups")
 
     # Equal hashes are proof only once the bytes agree: each hash must stand
-    # for one text.  Copies merge before the shuffle, so a large group is cheap.
+    # for one text.  Only texts that may be in a group are sent, and copies merge
+    # before the shuffle, so a large group is cheap.
+    listed = bit_set(groups.select(F.xxhash64("hash").alias("hash")), "copy-places")
     repeated = (texts.select("id", F.char_length("text").alias("chars"), content.alias("content"))
-                .withColumn("hash", hashed(F.col("content")))
-                .join(groups.select("hash"), "hash", "left_semi"))
+                .withColumn("hash", hashed(F.col("content"))).withColumn("listed", listed.scalar())
+                .where(may_hold(F.col("listed"), F.xxhash64("hash"))).drop("listed"))
     collided = stored(repeated.groupBy("hash", "content").count().groupBy("hash")
                       .agg(F.count("*").alias("texts")).where("texts > 1").select("hash"),
                       "hash-collisions")
