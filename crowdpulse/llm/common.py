@@ -15,17 +15,25 @@ from crowdpulse.session import work_dir
 # ASCII white space separates words; every other character is part of one.
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     The files survive the loss of executors, and every later use reads them
-    instead of repeating the work behind them.
+    instead of repeating the work behind them.  ``batch_rows`` limits how many
+    rows go to Python at once while ``df`` is written: whole texts are long.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    usual = spark.conf.get(BATCH_ROWS)
+    try:
+        if batch_rows:
+            spark.conf.set(BATCH_ROWS, str(batch_rows))
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keep_one_each(docs: DataFrame, judged: Callable[[DataFrame], DataFrame], id_column: str,

@@ -190,7 +190,7 @@ def keep_identified(docs: DataFrame, text_column: str = "text",
 
     @F.arrow_udf("string")
     def main_language(texts: pa.Array) -> pa.Array:
-        shares = [mixture(part, table)[0] for part in by_size(texts.fill_null(""), 2 << 20)]
+        shares = [mixture(part, table)[0] for part in by_size(texts.fill_null(""), 1 << 20)]
         return pa.array([names[k] for part in shares for k in part.argmax(1)], pa.string())
 
     written = F.when(_written(text_column), F.col(text_column))

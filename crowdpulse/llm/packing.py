@@ -43,7 +43,7 @@ class ChunkTokenizer:
     # One token that never occurs in the parts encoded between two of them.
     MARK = "0"
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 100_000):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
@@ -137,7 +137,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
         tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
             at = 0
-            for texts in by_size(batch.column("text"), 12 << 20):
+            for texts in by_size(batch.column("text"), 2 << 20):
                 ids, ends = tokenizer.encode(texts)
                 found, begin = [], 0
                 for row, end in enumerate(ends.tolist(), at):
@@ -262,7 +262,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     itself, null ids included, and no rows give no rows.
     """
     pieces = stored(tokenized_pieces(docs, tokenizer_path, capacity, end_id, id_column,
-                                     text_column), "token-pieces")
+                                     text_column), "token-pieces", batch_rows=1000)
     return pack_pieces(pieces, capacity, id_column)
 
 

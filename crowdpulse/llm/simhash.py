@@ -146,7 +146,8 @@ def group_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2,
     Null ids belong to their component but never name it, unless it has no
     other.  Repeated rows are returned as often as they occur.
     """
-    prints = stored(fingerprints(docs, shingle, id_column, text_column), "simhash-fingerprints")
+    prints = stored(fingerprints(docs, shingle, id_column, text_column), "simhash-fingerprints",
+                    batch_rows=1000)
     firsts = prints.groupBy("print").agg(F.min("id").alias("first_id"))
     roots = connected_components(near_links(firsts.select("print"), distance))
     linked = firsts.join(roots, firsts["print"] == roots["node"], "left").select(
