@@ -43,7 +43,7 @@ class ChunkTokenizer:
     # One token that never occurs in the parts encoded between two of them.
     MARK = "0"
 
-    def __init__(self, path: str, most: int = 100_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
@@ -115,14 +115,14 @@ class ChunkTokenizer:
 
 
 @functools.cache
-def worker_tokenizer(path: str) -> ChunkTokenizer:
+def worker_tokenizer(path: str, most: int) -> ChunkTokenizer:
     """One tokenizer per Python worker, so tasks share what it has encoded."""
-    return ChunkTokenizer(path)
+    return ChunkTokenizer(path, most)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
-                     end_id: int = 1, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
+                     end_id: int = 1, id_column: str = "doc_id", text_column: str = "text",
+                     cached_words: int = 800_000) -> DataFrame:
     """Every document's token ids, cut where they exceed ``capacity``.
 
     Returns id, ``piece`` (from 0), ``start``, ``length`` and ``ids_crc32``.
@@ -134,10 +134,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     id_type = dict(rows.dtypes)["id"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path, cached_words)
         for batch in batches:
             at = 0
-            for texts in by_size(batch.column("text"), 2 << 20):
+            for texts in by_size(batch.column("text"), 12 << 20):
                 ids, ends = tokenizer.encode(texts)
                 found, begin = [], 0
                 for row, end in enumerate(ends.tolist(), at):
@@ -254,15 +254,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, id_column: str = "doc_i
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text",
+                   cached_words: int = 800_000, batch_rows: int | None = None) -> DataFrame:
     """Tokenize documents and pack them into as few sequences as possible.
 
     Returns one row per piece: the columns of ``tokenized_pieces`` with
     ``sequence_id`` and ``offset``.  Rows that repeat an id are packed each for
-    itself, null ids included, and no rows give no rows.
+    itself, null ids included, and no rows give no rows.  Fewer ``cached_words``
+    and ``batch_rows`` take less memory and more time.
     """
     pieces = stored(tokenized_pieces(docs, tokenizer_path, capacity, end_id, id_column,
-                                     text_column), "token-pieces", batch_rows=1000)
+                                     text_column, cached_words), "token-pieces", batch_rows)
     return pack_pieces(pieces, capacity, id_column)
 
 
