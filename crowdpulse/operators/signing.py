@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.hmac import hmac_sha256_hex, key_pads
+from crowdpulse.functions.time import floor_to
 
 
 def current_key(signing_keys: DataFrame) -> DataFrame:
@@ -34,21 +35,29 @@ def sign_with_rotation(requests: DataFrame, signing_keys: DataFrame) -> DataFram
     """Sign each request with the key in force when it was made.
 
     A key is in force from ``created_at`` until ``retired_at`` (open when
-    null); among several, the latest created, then the largest id, wins.  The
-    key table holds one row per rotation, so it is broadcast and the range
-    condition is evaluated beside each request.
+    null); among several, the latest created, then the largest id, wins.  Keys
+    are listed by the days on which they were in force, so a request meets the
+    few keys of its own day in one lookup and is never moved to compare it with
+    others.  Returns one row per request.
     """
-    pads = F.broadcast(key_pads(signing_keys).select(
-        F.col("key_id").alias("k_id"), "created_at", "retired_at", "ipad_key", "opad_key"))
-    cond = ((F.col("created_at") <= F.col("requested_at"))
-            & (F.col("retired_at").isNull() | (F.col("requested_at") < F.col("retired_at"))))
-    matched = requests.select("request_id", "requested_at", "message").join(pads, cond, "left")
-    best = matched.groupBy("request_id").agg(
-        F.max_by(F.struct("k_id", "ipad_key", "opad_key", "message"),
-                 F.struct("created_at", "k_id")).alias("k"),
-        F.first("message").alias("message"))
-    return best.select(
-        "request_id", F.col("k.k_id").alias("key_id"),
-        F.when(F.col("k.k_id").isNotNull(),
+    day = 24 * 3600 * 1000
+    dated = requests.select("request_id", "requested_at", "message", floor_to(
+        F.unix_millis("requested_at"), day).alias("day"))
+    # Keys without an end are listed up to the last request only.
+    span = dated.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    keys = key_pads(signing_keys.where("created_at IS NOT NULL")).withColumns({
+        "from_day": F.greatest(floor_to(F.unix_millis("created_at"), day), first),
+        "last_day": F.least(floor_to(F.unix_millis("retired_at"), day), last)})
+    daily = (keys.where("from_day <= last_day")
+             .withColumn("day", F.explode(F.sequence("from_day", "last_day", F.lit(day))))
+             .groupBy("day").agg(F.collect_list(F.struct(
+                 "created_at", "key_id", "retired_at", "ipad_key", "opad_key")).alias("keys")))
+    time = F.col("requested_at")
+    in_force = F.array_max(F.filter("keys", lambda k: (k["created_at"] <= time) & (
+        k["retired_at"].isNull() | (time < k["retired_at"]))))
+    return dated.join(daily, "day", "left").withColumn("k", in_force).select(
+        "request_id", F.col("k.key_id").alias("key_id"),
+        F.when(F.col("k.key_id").isNotNull(),
                hmac_sha256_hex(F.col("k.ipad_key"), F.col("k.opad_key"), F.col("message")))
         .alias("signature"))

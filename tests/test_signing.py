@@ -45,3 +45,10 @@ def test_rotation_picks_the_key_in_force(spark):
         msg = None if rid == 6 else "a"
         assert got[rid] == (kid, None if kid is None else _hmac(secrets[kid], msg))
     assert current_key(keys).collect()[0].key_id == 2
+
+
+def test_rotation_needs_no_nested_loop(spark, data_root):
+    from crowdpulse.plans.signing import key_rotation_signatures
+    signed = key_rotation_signatures(spark, f"{data_root}/sf0.001")
+    signed.collect()
+    assert "NestedLoop" not in signed._jdf.queryExecution().executedPlan().toString()
