@@ -29,13 +29,26 @@ def _add_source(p):
     p.add_argument("--max-files-per-trigger", type=int)
 
 
+def _add_publishing(p, topic):
+    p.add_argument("--output", help="folder to publish to")
+    p.add_argument("--publish-bootstrap", help="Kafka bootstrap servers (instead of --output)")
+    p.add_argument("--publish-topic", default=topic)
+
+
+def _check_publishing(parser, args):
+    if "publish_bootstrap" in args and bool(args.output) == bool(args.publish_bootstrap):
+        parser.error("give either --output or --publish-bootstrap")
+    if args.job == "intake" and args.publish_bootstrap and args.checkpoint:
+        parser.error("the intake stream publishes to a folder; leave out --checkpoint for Kafka")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="crowdpulse")
     sub = parser.add_subparsers(dest="job", required=True)
 
-    p = sub.add_parser("count-stream", help="live windowed emoji counts to a counts folder")
+    p = sub.add_parser("count-stream", help="live windowed emoji counts to a folder or topic")
     _add_source(p)
-    p.add_argument("--output", required=True)
+    _add_publishing(p, "audience.reaction-counts")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger-ms", type=int, default=2000)
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
@@ -61,18 +74,22 @@ def main(argv=None) -> None:
     p.set_defaults(once=True)
 
     p = sub.add_parser("intake", help="validate landed bodies and publish submission records")
-    p.add_argument("--input", required=True, help="folder of landed posts (Parquet)")
-    p.add_argument("--glob", default="*.parquet")
-    p.add_argument("--output", required=True)
+    p.add_argument("--input", required=True, help="folder of landed posts")
+    p.add_argument("--format", choices=["parquet", "text"], default="parquet",
+                   help="text: one request body per line")
+    p.add_argument("--glob", default="*")
+    _add_publishing(p, "audience.reactions.v1")
     p.add_argument("--quarantine", required=True)
     p.add_argument("--checkpoint", help="run as a stream with this checkpoint")
     p.add_argument("--batch-id", type=int, default=0)
 
-    p = sub.add_parser("count-log", help="replay published counts as text log lines")
+    p = sub.add_parser("count-log", help="write published counts as text log lines")
     p.add_argument("--counts", help="counts folder written by count-stream")
     p.add_argument("--kafka-bootstrap", help="read a Kafka counts topic instead")
     p.add_argument("--topic", default="audience.reaction-counts")
     p.add_argument("--output", required=True)
+    p.add_argument("--progress", help="table of offsets and skipped files, with --checkpoint")
+    p.add_argument("--checkpoint", help="go on from here and keep running; else replay all once")
 
     p = sub.add_parser("sign", help="sign requested messages with the key in use")
     p.add_argument("--requests", required=True, help="path of the sign request table (Parquet)")
@@ -107,19 +124,25 @@ def main(argv=None) -> None:
     p.add_argument("--once", action="store_true")
 
     args = parser.parse_args(argv)
+    _check_publishing(parser, args)
+    if args.job == "count-log" and bool(args.progress) != bool(args.checkpoint):
+        parser.error("--progress and --checkpoint go together")
     spark = build_session(f"crowdpulse-{args.job}")
     run(spark, args)
 
 
 def run(spark, args) -> None:
-    from crowdpulse.schemas import POSTS_SCHEMA, SIGN_REQUEST_SCHEMA, SUBSCRIBER_LOG_SCHEMA
+    from crowdpulse.schemas import SIGN_REQUEST_SCHEMA, SUBSCRIBER_LOG_SCHEMA
     from crowdpulse.streaming import jobs, more_jobs
-    from crowdpulse.streaming.sources import file_stream
+    from crowdpulse.streaming.sources import file_stream, landed_posts, posts_stream
 
     if args.job == "count-stream":
+        kafka = args.publish_bootstrap and {"kafka.bootstrap.servers": args.publish_bootstrap,
+                                            "topic": args.publish_topic}
         q = jobs.start_emoji_count_stream(
             _topic_source(spark, args), args.output, args.checkpoint, args.trigger_ms,
-            available_now=args.once, dedup=not (args.no_dedup or args.kafka_bootstrap), dedup_delay=args.dedup_delay)
+            available_now=args.once, dedup=not (args.no_dedup or args.kafka_bootstrap),
+            dedup_delay=args.dedup_delay, kafka=kafka)
         q.awaitTermination()
     elif args.job == "mood-stream":
         from crowdpulse.operators.moods import mood_dimension
@@ -137,18 +160,23 @@ def run(spark, args) -> None:
                                    args.checkpoint).awaitTermination()
     elif args.job == "intake":
         if args.checkpoint:
-            posts = file_stream(spark, args.input, POSTS_SCHEMA, args.glob)
+            posts = posts_stream(spark, args.input, args.format, args.glob)
             more_jobs.start_intake_stream(posts, args.output, args.quarantine,
                                           args.checkpoint).awaitTermination()
         else:
             from crowdpulse.plans.intake import run_intake
-            posts = spark.read.schema(POSTS_SCHEMA).option("pathGlobFilter", args.glob) \
-                .parquet(args.input)
-            run_intake(posts, args.output, args.quarantine, args.batch_id)
+            posts = landed_posts(spark, args.input, args.format, args.glob).drop("source_file")
+            kafka = args.publish_bootstrap and {"bootstrap": args.publish_bootstrap,
+                                                "topic": args.publish_topic}
+            run_intake(posts, args.output, args.quarantine, args.batch_id, kafka=kafka)
     elif args.job == "count-log":
-        from crowdpulse.plans.changelog import replay_count_log, replay_counts_topic
+        from crowdpulse.plans.changelog import replay_counts_topic
+        from crowdpulse.streaming.count_log import replay_count_log, start_count_log
         if args.kafka_bootstrap:
             replay_counts_topic(spark, args.kafka_bootstrap, args.topic, args.output)
+        elif args.checkpoint:
+            start_count_log(spark, args.counts, args.output, args.progress,
+                            args.checkpoint).awaitTermination()
         else:
             replay_count_log(spark, args.counts, args.output)
     elif args.job == "sign":

@@ -52,6 +52,35 @@ def read_whole_files(spark: SparkSession, paths: list[str], schema: str,
     return first.unionByName(second), first_skipped + second_skipped
 
 
+def _log_records(spark: SparkSession, files: DataFrame, counts_path: str
+                 ) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Records of the listed files, numbered from 0, and the unreadable files."""
+    paths = [row["path"] for row in files.collect()]  # names only, never contents
+    records, skipped = read_whole_files(spark, paths, COUNTS_SCHEMA, counts_path)
+    for path, reason in skipped:
+        log.warning("skipped %s: %s", path, reason)
+    return with_offsets(records.withColumnRenamed("batch_id", "batch_ms")), skipped
+
+
+def _lines(records: DataFrame, first: int = 0) -> DataFrame:
+    return records.select(count_log_line(F.col("offset") + F.lit(first), F.col("key"),
+                                         F.col("value")).alias("line"))
+
+
+def replay_count_log(spark: SparkSession, counts_path: str,
+                     output_path: str) -> list[tuple[str, str]]:
+    """Write one text line for every record published so far, from offset 0.
+
+    Returns the files that could not be read, each with the reason.
+    """
+    checkpoint_root(spark)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .load(counts_path).select("path"))
+    records, skipped = _log_records(spark, files, counts_path)
+    _lines(records).write.mode("overwrite").text(output_path)
+    return skipped
+
+
 def start_count_log(spark: SparkSession, counts_path: str, lines_path: str, progress_path: str,
                     checkpoint_path: str, trigger_ms: int | None = None,
                     available_now: bool = False,
@@ -69,18 +98,12 @@ def start_count_log(spark: SparkSession, counts_path: str, lines_path: str, prog
                         max_files_per_trigger=max_files_per_trigger).select("path")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        paths = [row["path"] for row in batch.collect()]  # names only, never contents
-        records, skipped = read_whole_files(spark, paths, COUNTS_SCHEMA, counts_path)
-        for path, reason in skipped:
-            log.warning("skipped %s: %s", path, reason)
+        records, skipped = _log_records(spark, batch, counts_path)
         first = 0 if batch_id == 0 else (
             spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
             .where(F.col("batch_id") < batch_id)
             .agg(F.max(F.col("first_offset") + F.col("records"))).first()[0])
-        numbered = with_offsets(records.withColumnRenamed("batch_id", "batch_ms"))
-        lines = numbered.select(count_log_line(F.col("offset") + F.lit(first), F.col("key"),
-                                               F.col("value")).alias("line"))
-        with_retry(lambda: write_batch(lines, lines_path, batch_id, "text"))
+        with_retry(lambda: write_batch(_lines(records, first), lines_path, batch_id, "text"))
         progress = spark.createDataFrame([(first, records.count(), skipped, batch_id)],
                                          PROGRESS_SCHEMA).drop("batch_id")
         with_retry(lambda: write_batch(progress, progress_path, batch_id))
