@@ -86,18 +86,31 @@ def user_mood_profile(labelled: DataFrame) -> DataFrame:
                     .alias("top_share")))
 
 
+def expressed_moods(labelled: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
+    """Each mood that a user expressed in a window, with how many of the crowd's
+    reactions had it (``crowd_count``) and how many the window has in all
+    (``reactions``).
+
+    Reactions are counted once per user, window and mood.  Both the crowd's
+    totals and the users' rows come from that one table, so the reactions are
+    read once: its condition on the user involves the count, which keeps it from
+    being pushed below the shared shuffle.
+    """
+    counts = (labelled.where(F.col("event_ms").isNotNull())
+              .groupBy("user_id", floor_to(F.col("event_ms"), length_ms).alias("window_start_ms"),
+                       "mood").agg(F.count(F.lit(1)).alias("n")))
+    crowd = (counts.groupBy("window_start_ms", "mood").agg(F.sum("n").alias("crowd_count"))
+             .withColumn("reactions",
+                         F.sum("crowd_count").over(Window.partitionBy("window_start_ms"))))
+    return (counts.where(F.when(F.col("user_id").isNotNull(), F.col("n")) > 0).drop("n")
+            .join(crowd, ["window_start_ms", "mood"]))
+
+
 def audience_agreement(labelled: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
     """For each window and mood a user expressed, the crowd's share of that mood."""
-    timed = labelled.where(F.col("event_ms").isNotNull()).withColumn(
-        "window_start_ms", floor_to(F.col("event_ms"), length_ms))
-    crowd = (timed.groupBy("window_start_ms", "mood").agg(F.count(F.lit(1)).alias("crowd_count"))
-             .withColumn("window_total",
-                         F.sum("crowd_count").over(Window.partitionBy("window_start_ms"))))
-    expressed = (timed.where(F.col("user_id").isNotNull())
-                 .select("user_id", "window_start_ms", "mood").distinct())
-    return (expressed.join(crowd, ["window_start_ms", "mood"])
-            .select("user_id", "window_start_ms", "mood", "crowd_count",
-                    (F.col("crowd_count") / F.col("window_total")).alias("crowd_share")))
+    return expressed_moods(labelled, length_ms).select(
+        "user_id", "window_start_ms", "mood", "crowd_count",
+        (F.col("crowd_count") / F.col("reactions")).alias("crowd_share"))
 
 
 def unmapped_emoji_affinity(labelled: DataFrame, min_senders: int = 5) -> DataFrame:

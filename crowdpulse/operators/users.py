@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from crowdpulse.functions.time import floor_to
 from crowdpulse.operators.decode import timed, with_user
+from crowdpulse.operators.moods import UNMAPPED
 
 
-def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
-    """Per user, runs of reactions whose consecutive gaps are at most ``gap_ms``.
+def burst_starts(reactions: DataFrame, label: str, gap_ms: int = 30000) -> DataFrame:
+    """``user_id, event_ms, start_ms`` and the ``label`` column of each reaction.
 
-    Each user's timeline is cut into buckets as wide as the gap, and the
+    A burst is a run of one user's reactions whose consecutive gaps are at most
+    ``gap_ms``; ``start_ms`` is the first time of the reaction's burst.  Each user's timeline is cut into buckets as wide as the gap, and the
     reactions are shuffled once by (user, bucket), so a heavy account is
     spread over many tasks.  Within a bucket a window finds the reactions that
     start a burst (more than the gap after the previous one) and, for each
@@ -22,7 +24,7 @@ def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
     (user, bucket).  Equal times share a burst.
     """
     gap = F.lit(int(gap_ms))
-    ev = (timed(with_user(reactions)).select("user_id", "event_ms", "emoji")
+    ev = (timed(with_user(reactions)).select("user_id", "event_ms", label)
           .withColumn("b", floor_to(F.col("event_ms"), gap_ms)))
     in_bucket = Window.partitionBy("user_id", "b").orderBy("event_ms")
     rows = (ev.withColumn("prev", F.lag("event_ms").over(in_bucket))
@@ -43,17 +45,37 @@ def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
                .withColumn("carried", F.last("bucket_start", ignorenulls=True).over(
                    per_user.rowsBetween(Window.unboundedPreceding, -1)))
                .select("user_id", "b", "first_ms", "first_starts", "carried"))
-    assigned = rows.join(summary, ["user_id", "b"]).select(
-        "user_id", "event_ms", "emoji",
+    return rows.join(summary, ["user_id", "b"]).select(
+        "user_id", "event_ms", label,
         F.coalesce(F.col("latest_inner"), F.when(F.col("first_starts"), F.col("first_ms")),
                    F.col("carried")).alias("start_ms"))
-    return (assigned.groupBy("user_id", "start_ms")
-            .agg((F.max("event_ms") + gap).alias("end_ms"),
+
+
+def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
+    """Per user, runs of reactions whose consecutive gaps are at most ``gap_ms``."""
+    return (burst_starts(reactions, "emoji", gap_ms).groupBy("user_id", "start_ms")
+            .agg((F.max("event_ms") + F.lit(int(gap_ms))).alias("end_ms"),
                  F.count(F.lit(1)).alias("reactions"),
                  F.count_distinct("emoji").alias("distinct_emoji"))
             .select("user_id", "start_ms", "end_ms", "reactions", "distinct_emoji"))
 
 
+def viewer_journey(labelled: DataFrame, gap_ms: int = 30000) -> DataFrame:
+    """Per user, the start and the leading mood of each burst, in time order.
+
+    A burst's mood is the one with most of its mapped reactions (ties to the
+    first name), or ``Unmapped`` when it has none.
+    """
+    moods = (burst_starts(labelled, "mood", gap_ms).groupBy("user_id", "start_ms", "mood")
+             .agg(F.count(F.lit(1)).alias("n")))
+    bursts = moods.groupBy("user_id", "start_ms").agg(F.min_by(
+        "mood", F.struct(F.col("mood") == UNMAPPED, -F.col("n"), "mood")).alias("mood"))
+    steps = F.sort_array(F.collect_list(F.struct("start_ms", "mood")))
+    return (bursts.groupBy("user_id").agg(steps.alias("steps"))
+            .select("user_id", F.col("steps.start_ms").alias("start_ms"),
+                    F.col("steps.mood").alias("moods")))
+
+
 def emoji_cooccurrence(reactions: DataFrame, length_ms: int = 10000) -> DataFrame:
     """Units (one user in one window) in which two different emoji were sent.
 

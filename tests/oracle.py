@@ -29,6 +29,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, dt.datetime):
