@@ -8,20 +8,21 @@ never scored.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdpulse.llm.common import fold, stored
 from crowdpulse.sources.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
+PRIOR_VOTES = 0.2
 
 
 @dataclass
@@ -63,13 +64,13 @@ class ExampleIndex:
     def score(self, query: np.ndarray, most: int) -> tuple[float, list[int]]:
         """Distance-weighted vote of the nearest examples, and their ids.
 
-        Votes weigh by squared similarity.  The prior has half a vote, so that
-        few or distant neighbours give no extreme score.
+        Votes weigh by squared similarity.  The prior has a fifth of a vote, so
+        that few or distant neighbours give no extreme score.
         """
         near, places = self.nearest(query, most)
         near = near ** 2
-        votes = (near * self.toxic[places]).sum() + 0.5 * self.prior
-        return float(votes / (near.sum() + 0.5)), self.ids[places].tolist()
+        votes = (near * self.toxic[places]).sum() + PRIOR_VOTES * self.prior
+        return float(votes / (near.sum() + PRIOR_VOTES)), self.ids[places].tolist()
 
 
 def _term_counts(text: str, terms: dict[str, int]) -> dict[int, int]:
@@ -77,7 +78,7 @@ def _term_counts(text: str, terms: dict[str, int]) -> dict[int, int]:
 
 
 def learn_examples(examples: DataFrame, most_examples: int = 8000, most_terms: int = 1000,
-                   certainty: float = 8.0, block: int = 64) -> ExampleIndex:
+                   certainty: float = 6.0, block: int = 64) -> ExampleIndex:
     """Index labelled examples ``id, text, toxic``.
 
     The vocabulary has the terms that toxic examples use more often than chance
