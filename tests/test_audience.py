@@ -1,10 +1,11 @@
 """Repaired clocks, broadcast delay and what the connected audience felt, on
 small tables made up for the tests."""
 
-from crowdpulse.operators.audience import connected_viewers, mood_reach
+from crowdpulse.operators.audience import connected_viewers, mood_reach, personal_mood_feed
 from crowdpulse.operators.clocks import audience_delay, repair_event_times
 from crowdpulse.operators.counts import windowed_emoji_counts
 from crowdpulse.operators.moods import audience_agreement, mood_dimension, mood_lookup
+from crowdpulse.operators.users import viewer_journey
 from crowdpulse.plans.audience import read_repaired, repair_archive
 from crowdpulse.plans.common import reactions
 from crowdpulse.sources.tables import read_table
@@ -75,6 +76,21 @@ def test_viewers_count_once_however_they_connect(spark):
     assert got == {(10_000, "joy"): (1, 2), (50_000, "joy"): (1, 1), (99_000_000_000, "awe"): (1, 2)}
 
 
+def test_journeys_and_personal_messages(spark):
+    sent = spark.createDataFrame(
+        [(1, 90_000, "awe"), (1, 500, "joy"), (1, 900, "awe"), (1, 950, "Unmapped"), (1, 990, "Unmapped"),
+         (2, 1_000, "Unmapped"), (None, 700, "joy"), (0, 700, "joy")],
+        "user_id long, event_ms long, mood string")
+    journeys = {r["user_id"]: (r["start_ms"], r["moods"]) for r in viewer_journey(sent).collect()}
+    assert journeys == {1: ([500, 90_000], ["awe", "awe"]), 2: ([1_000], ["Unmapped"])}
+    open_at = spark.createDataFrame([(7, 1, 2_000, 2_001), (8, 1, 0, 2_000), (9, 1, 2_001, None), (5, None, 0, None)],
+                                    "subscriber_id long, user_id long, from_ms long, until_ms long")
+    frames = sorted((r["subscriber_id"], r["frame"]) for r in personal_mood_feed(sent, open_at).collect())
+    assert frames == [(7, 'data: {"mood":"awe","count":1,"reactions":7}\n\n'),
+                      (7, 'data: {"mood":"joy","count":3,"reactions":7}\n\n'),
+                      (9, 'data: {"mood":"awe","count":1,"reactions":1}\n\n')]
+
+
 def test_agreement_reads_the_topic_once(spark, data_root):
     folder = f"{data_root}/sf0.001"
     labelled = mood_lookup(reactions(spark, folder, ["user_id", "event_ms", "emoji"]),
