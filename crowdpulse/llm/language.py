@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.common import by_size, fold
+from crowdpulse.llm.common import by_size, fold, small_batches
 from crowdpulse.sources.tables import read_table
 
 GRAM_BITS = 16  # n-grams are counted in this many hashed classes per language
@@ -43,6 +43,25 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return code, starts, np.bincount(parents, minlength=len(texts))
 
 
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram class occurs in each ``lang``, over all batches.
+
+    Texts are taken about a megabyte at a time: their grams need many times that.
+    """
+    totals: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for lang in pc.unique(batch.column("lang")).to_pylist():
+            own = batch.filter(pc.equal(batch.column("lang"), lang))
+            for texts in by_size(own.column("text"), 1 << 20):
+                grams = np.bincount(_grams(texts)[0], minlength=1 << GRAM_BITS)
+                totals[lang] = totals.get(lang, 0) + grams
+    for lang, grams in totals.items():
+        seen = np.flatnonzero(grams)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()),
+             pa.array(grams[seen], pa.int64())], names=["lang", "gram", "count"])
+
+
 def learn_languages(docs: DataFrame, text_column: str = "text",
                     lang_column: str = "lang") -> dict[str, np.ndarray]:
     """Log-probabilities of the n-gram classes in every language.
@@ -51,23 +70,11 @@ def learn_languages(docs: DataFrame, text_column: str = "text",
     per language and n-gram class at most, and the driver gets one table of
     fixed size per language.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for lang in pc.unique(batch.column("lang")).to_pylist():
-                own = batch.filter(pc.equal(batch.column("lang"), lang))
-                for texts in by_size(own.column("text")):
-                    grams = np.bincount(_grams(texts)[0], minlength=1 << GRAM_BITS)
-                    totals[lang] = totals.get(lang, 0) + grams
-        for lang, grams in totals.items():
-            seen = np.flatnonzero(grams)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()),
-                 pa.array(grams[seen], pa.int64())], names=["lang", "gram", "count"])
-
     labelled = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    counts = (labelled.dropna().mapInArrow(count, "lang string, gram int, count long")
-              .groupBy("lang", "gram").agg(F.sum("count").alias("count"))).toPandas()
+    counts = (labelled.dropna().mapInArrow(count_grams, "lang string, gram int, count long")
+              .groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        counts = counts.toPandas()
     model = {}
     for lang, own in sorted(counts.groupby("lang")):
         grams = np.full(1 << GRAM_BITS, 0.5)
