@@ -22,12 +22,10 @@ GRAM_BITS = 16  # n-grams are counted in this many hashed classes per language
 UNDETERMINED = "und"
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed 4-byte grams of all texts, one starting at each byte.
+def _joined_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words, and the text that each word is from.
 
-    Returns the gram classes, the place where each word's grams start, and the
-    number of words per text.  Words are lower-cased and padded with a blank on
-    both sides, which keeps grams from joining two texts.
+    Words are lower-cased and padded with a blank on both sides.
     """
     words = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     flat = words.flatten()
@@ -35,26 +33,40 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parents = pc.list_parent_indices(words).filter(full).to_numpy()
     joined = pc.binary_join(pa.ListArray.from_arrays([0, pc.sum(full).as_py() or 0],
                                                      flat.filter(full)), " ")[0].as_py()
-    data = np.frombuffer(f" {joined}   ".encode(), np.uint8)
+    return np.frombuffer(f" {joined}   ".encode(), np.uint8), parents
+
+
+def _gram_classes(data: np.ndarray) -> np.ndarray:
+    """Hashed 4-byte grams, one starting at each byte but the last three."""
     code = data.astype(np.uint32)
     code = code[:-3] | code[1:-2] << 8 | code[2:-1] << 16 | code[3:] << 24
-    code = (code * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)
+    return (code * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gram classes of all texts, the place where each word's grams start,
+    and the number of words per text."""
+    data, parents = _joined_words(texts)
     starts = np.flatnonzero(data[:-3] == 32)[:len(parents)]
-    return code, starts, np.bincount(parents, minlength=len(texts))
+    return _gram_classes(data), starts, np.bincount(parents, minlength=len(texts))
 
 
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_grams(batches: Iterator[pa.RecordBatch],
+                step: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """How often each n-gram class occurs in each ``lang``, over all batches.
 
-    Texts are taken about a megabyte at a time: their grams need many times that.
+    Grams take many times the size of their texts, so ``step`` of them are made at a time.
     """
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in pc.unique(batch.column("lang")).to_pylist():
             own = batch.filter(pc.equal(batch.column("lang"), lang))
-            for texts in by_size(own.column("text"), 1 << 20):
-                grams = np.bincount(_grams(texts)[0], minlength=1 << GRAM_BITS)
-                totals[lang] = totals.get(lang, 0) + grams
+            for texts in by_size(own.column("text")):
+                data = _joined_words(texts)[0]
+                for at in range(0, len(data) - 3, step):
+                    grams = np.bincount(_gram_classes(data[at:at + step + 3]),
+                                        minlength=1 << GRAM_BITS)
+                    totals[lang] = totals.get(lang, 0) + grams
     for lang, grams in totals.items():
         seen = np.flatnonzero(grams)
         yield pa.RecordBatch.from_arrays(
