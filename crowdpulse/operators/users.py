viewer_journey: count moods per user and bucket before bursts are found

Symptom: viewer_journey decoded the topic twice and shuffled every reaction five times.
Evidence: over 1.5 million records it wrote 201 MB of shuffle from a 40 MB input and took 42 CPU seconds; two stages did the same decoding.
Fix: reactions are shuffled once by user and gap-wide time bucket and counted there per mood; bursts are found from those counts, with no join back to the reactions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 545 s, shuffle 2.19 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3450 -> 1884 s, shuffle 13.38 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.98 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 806 -> 527 s, shuffle 2.19 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -11,10 +11,38 @@ from crowdpulse.operators.moods import UNMAPPED
 
 
 def burst_starts(reactions: DataFrame, label: str, gap_ms: int = 30000) -> DataFrame:
+    """Each user's reactions with the ``start_ms`` of their burst, counted by ``label``.
+
+    A burst is a run of one user's reactions whose consecutive gaps are at most
+    ``gap_ms``; equal times share a burst.  Each user's timeline is cut into
+    buckets as wide as the gap, so the reactions of a bucket are always in one
+    burst.  They are shuffled by (user, bucket) and counted there per ``label``:
+    ``n`` of them, the last at ``last_ms``.  Only these counts meet by user, so a
+    heavy account brings a row per bucket and label, however much it sends.  A
+    count opens a burst when its first reaction comes more than the gap after
+    all reactions before it.
+
+    The result is partitioned by user: grouping it by burst needs no shuffle.
+    """
+    counted = (timed(with_user(reactions))
+               .select("user_id", "event_ms", label, floor_to(F.col("event_ms"), gap_ms).alias("b"))
+               .repartition("user_id", "b").groupBy("user_id", "b", label)
+               .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"),
+                    F.count(F.lit(1)).alias("n")))
+    in_order = Window.partitionBy("user_id").orderBy("first_ms")
+    before = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.col("first_ms") - before > F.lit(int(gap_ms)))
+    return (counted.withColumn("opened_ms", F.when(opens, F.col("first_ms")))
+            .select("user_id", F.max("opened_ms").over(in_order).alias("start_ms"), label,
+                    "last_ms", "n"))
+
+
+def start_of_each(reactions: DataFrame, label: str, gap_ms: int = 30000) -> DataFrame:
     """``user_id, event_ms, start_ms`` and the ``label`` column of each reaction.
 
     A burst is a run of one user's reactions whose consecutive gaps are at most
-    ``gap_ms``; ``start_ms`` is the first time of the reaction's burst.  Each user's timeline is cut into buckets as wide as the gap, and the
+    ``gap_ms``; ``start_ms`` is the first time of the reaction's burst.  Each
+    user's timeline is cut into buckets as wide as the gap, and the
     reactions are shuffled once by (user, bucket), so a heavy account is
     spread over many tasks.  Within a bucket a window finds the reactions that
     start a burst (more than the gap after the previous one) and, for each
@@ -53,7 +81,7 @@ def burst_starts(reactions: DataFrame, label: str, gap_ms: int = 30000) -> DataF
 
 def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
     """Per user, runs of reactions whose consecutive gaps are at most ``gap_ms``."""
-    return (burst_starts(reactions, "emoji", gap_ms).groupBy("user_id", "start_ms")
+    return (start_of_each(reactions, "emoji", gap_ms).groupBy("user_id", "start_ms")
             .agg((F.max("event_ms") + F.lit(int(gap_ms))).alias("end_ms"),
                  F.count(F.lit(1)).alias("reactions"),
                  F.count_distinct("emoji").alias("distinct_emoji"))
@@ -66,8 +94,8 @@ def viewer_journey(labelled: DataFrame, gap_ms: int = 30000) -> DataFrame:
     A burst's mood is the one with most of its mapped reactions (ties to the
     first name), or ``Unmapped`` when it has none.
     """
-    moods = (burst_starts(labelled, "mood", gap_ms).groupBy("user_id", "start_ms", "mood")
-             .agg(F.count(F.lit(1)).alias("n")))
+    moods = burst_starts(labelled, "mood", gap_ms).withColumn(
+        "n", F.sum("n").over(Window.partitionBy("user_id", "start_ms", "mood")))
     bursts = moods.groupBy("user_id", "start_ms").agg(F.min_by(
         "mood", F.struct(F.col("mood") == UNMAPPED, -F.col("n"), "mood")).alias("mood"))
     steps = F.sort_array(F.collect_list(F.struct("start_ms", "mood")))

@@ -99,3 +99,20 @@ def test_agreement_reads_the_topic_once(spark, data_root):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("reaction_topic") == 1
+
+
+def test_journey_sums_a_mood_over_a_long_burst(spark):
+    """A burst's moods are counted over all of it, whatever order its rows come in."""
+    sent = [(1, t, mood) for t, mood in [
+        (29_000, "awe"), (29_500, "awe"), (31_000, "joy"), (61_000, "joy"), (90_000, "joy"), (90_000, "joy"),
+        (120_001, "Unmapped"), (-5, "joy"), (-5, "awe"), (None, "awe")]]
+    frame = spark.createDataFrame(sent[::-1] + [(-3, 0, "Unmapped")], "user_id long, event_ms long, mood string")
+    got = {r["user_id"]: (r["start_ms"], r["moods"]) for r in viewer_journey(frame).collect()}
+    assert got == {1: ([-5, 120_001], ["joy", "Unmapped"]), -3: ([0], ["Unmapped"])}
+
+
+def test_journey_shuffles_reactions_once_and_joins_nothing(spark):
+    sent = spark.createDataFrame([(1, 500, "joy")], "user_id long, event_ms long, mood string")
+    plan = viewer_journey(sent)._jdf.queryExecution().executedPlan().toString()
+    # Reactions by user and bucket, then their counts by user.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
