reaction_bursts: find bursts from counts per user, bucket and emoji

Symptom: reaction_bursts decoded the topic twice and shuffled far more than it read.
Evidence: over 1.5 million records it wrote 200 MB of shuffle from a 40 MB input and took 46 CPU seconds; it joined all reactions with a summary of themselves.
Fix: bursts come from counts per user, bucket and emoji, as for viewer_journey; a burst's rows are already together, so its emoji are counted without another shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 737 -> 482 s, shuffle 2.12 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 3131 -> 1679 s, shuffle 12.89 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.98 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 767 -> 447 s, shuffle 2.12 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -37,55 +37,22 @@ def burst_starts(reactions: DataFrame, label: str, gap_ms: int = 30000) -> DataF
                     "last_ms", "n"))
 
 
-def start_of_each(reactions: DataFrame, label: str, gap_ms: int = 30000) -> DataFrame:
-    """``user_id, event_ms, start_ms`` and the ``label`` column of each reaction.
+def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
+    """Per user, runs of reactions whose consecutive gaps are at most ``gap_ms``.
 
-    A burst is a run of one user's reactions whose consecutive gaps are at most
-    ``gap_ms``; ``start_ms`` is the first time of the reaction's burst.  Each
-    user's timeline is cut into buckets as wide as the gap, and the
-    reactions are shuffled once by (user, bucket), so a heavy account is
-    spread over many tasks.  Within a bucket a window finds the reactions that
-    start a burst (more than the gap after the previous one) and, for each
-    reaction, the latest such start.  Whether a bucket's first reaction starts
-    a burst, and which start carries into a bucket without one, depends only
-    on earlier buckets; that is read from a summary of one row per
-    (user, bucket).  Equal times share a burst.
+    A burst's counts are sorted by emoji, so that its last row's rank is the
+    number of different emoji (less one if some are null).
     """
-    gap = F.lit(int(gap_ms))
-    ev = (timed(with_user(reactions)).select("user_id", "event_ms", label)
-          .withColumn("b", floor_to(F.col("event_ms"), gap_ms)))
-    in_bucket = Window.partitionBy("user_id", "b").orderBy("event_ms")
-    rows = (ev.withColumn("prev", F.lag("event_ms").over(in_bucket))
-            .withColumn("inner_start", F.when(F.col("prev").isNotNull()
-                                              & (F.col("event_ms") - F.col("prev") > gap),
-                                              F.col("event_ms")))
-            .withColumn("latest_inner", F.max("inner_start").over(
-                in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))))
-    per_user = Window.partitionBy("user_id").orderBy("b")
-    summary = (rows.groupBy("user_id", "b")
-               .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"),
-                    F.max("inner_start").alias("last_inner"))
-               .withColumn("prev_last", F.lag("last_ms").over(per_user))
-               .withColumn("first_starts", F.col("prev_last").isNull()
-                           | (F.col("first_ms") - F.col("prev_last") > gap))
-               .withColumn("bucket_start", F.coalesce(
-                   F.col("last_inner"), F.when(F.col("first_starts"), F.col("first_ms"))))
-               .withColumn("carried", F.last("bucket_start", ignorenulls=True).over(
-                   per_user.rowsBetween(Window.unboundedPreceding, -1)))
-               .select("user_id", "b", "first_ms", "first_starts", "carried"))
-    return rows.join(summary, ["user_id", "b"]).select(
-        "user_id", "event_ms", label,
-        F.coalesce(F.col("latest_inner"), F.when(F.col("first_starts"), F.col("first_ms")),
-                   F.col("carried")).alias("start_ms"))
-
-
-def reaction_bursts(reactions: DataFrame, gap_ms: int = 30000) -> DataFrame:
-    """Per user, runs of reactions whose consecutive gaps are at most ``gap_ms``."""
-    return (start_of_each(reactions, "emoji", gap_ms).groupBy("user_id", "start_ms")
-            .agg((F.max("event_ms") + F.lit(int(gap_ms))).alias("end_ms"),
-                 F.count(F.lit(1)).alias("reactions"),
-                 F.count_distinct("emoji").alias("distinct_emoji"))
-            .select("user_id", "start_ms", "end_ms", "reactions", "distinct_emoji"))
+    by_emoji = Window.partitionBy("user_id", "start_ms").orderBy("emoji")
+    burst = by_emoji.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    no_emoji = F.max(F.col("emoji").isNull().cast("int")).over(burst)
+    return (burst_starts(reactions, "emoji", gap_ms)
+            .select("user_id", "start_ms",
+                    (F.max("last_ms").over(burst) + F.lit(int(gap_ms))).alias("end_ms"),
+                    F.sum("n").over(burst).alias("reactions"),
+                    (F.dense_rank().over(by_emoji) - no_emoji).cast("long").alias("distinct_emoji"),
+                    F.lead("n").over(by_emoji).isNull().alias("is_last"))
+            .where("is_last").drop("is_last"))
 
 
 def viewer_journey(labelled: DataFrame, gap_ms: int = 30000) -> DataFrame:

@@ -54,6 +54,19 @@ def test_bursts_match_replay_with_a_hot_user(spark):
     assert got == _brute_bursts(rows, 30000)
 
 
+def test_bursts_count_emoji_once_over_buckets(spark):
+    rows = [(1, 10, "a"), (1, 10, "a"), (1, 30005, "a"), (1, 30005, None), (1, 60000, "b"), (2, 10, None),
+            (-3, -30001, ""), (-3, -1, "")]
+    got = sorted(tuple(r) for r in reaction_bursts(_reactions(spark, rows), 30000).collect())
+    assert got == [(-3, -30001, 29999, 2, 1), (1, 10, 90000, 5, 2), (2, 10, 30010, 1, 0)]
+
+
+def test_bursts_shuffle_reactions_once_and_join_nothing(spark):
+    plan = reaction_bursts(_reactions(spark, [(1, 5, "a")]))._jdf.queryExecution().executedPlan().toString()
+    # Reactions by user and bucket, then their counts by user.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 def test_previous_next_and_carry_with_tiny_buckets(spark):
     rnd = random.Random(5)
     rows = []
